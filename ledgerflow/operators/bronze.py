@@ -54,10 +54,9 @@ def plan_load(polls: LandedPolls, cursor_state: DataFrame, mode: str = "filtered
     each poll in page and array order.
     """
     starts = C.current_cursors(polls.cutoff, cursor_state)
-    recs = R.with_event_time(R.with_fields(polls.records()))
+    recs = polls.decoded()
     if mode == "bounded":
         recs = _first_records(recs, polls, BOUNDED_PULL_RECORDS)
-    recs = R.kind_columns(recs)
 
     poll_max = recs.groupBy(*POLL_KEYS).agg(F.max("created_on").alias("poll_max"))
     polls_all = polls.cutoff.select(*POLL_KEYS, "kind", "ok")
@@ -126,8 +125,9 @@ def validate(plan: BronzePlan, table_columns: dict[str, list[str]]) -> dict[str,
     for row in plan.polls.cutoff.where(~F.col("ok")).select(*POLL_KEYS).collect():
         failed.setdefault(row.feed, f"poll {row.poll_id} failed before its last page")
     missing = (
-        R.required_column_check(plan.polls.records()).where(~F.col("ok"))
-        .select("feed", "poll_id", "page").collect())
+        plan.polls.decoded().groupBy("feed", "poll_id", "page")
+        .agg(F.count_if("has_created_on").alias("with_key"))
+        .where(F.col("with_key") == 0).collect())
     for row in missing:
         failed.setdefault(row.feed, f"page {row.page} of poll {row.poll_id} has no created_on")
     if table_columns:

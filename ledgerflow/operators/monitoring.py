@@ -32,7 +32,7 @@ def bare_array_records(pages: DataFrame) -> DataFrame:
 
 def all_null_time_check(polls: LandedPolls) -> DataFrame:
     """Per ok poll: counted records, those with a usable time, and whether any has one."""
-    recs = R.with_event_time(R.with_fields(polls.records()))
+    recs = polls.decoded()
     with_time = recs.groupBy(*POLL_KEYS).agg(F.count("created_on").alias("with_time"))
     return (
         polls.cutoff.where("ok").select(*POLL_KEYS, "records")
@@ -99,7 +99,7 @@ def feed_freshness(polls: LandedPolls, cursors: DataFrame) -> DataFrame:
     latest = polls.cutoff.groupBy("feed").agg(
         F.max_by(F.struct("poll_id", "ok"), F.col("poll_id")).alias("_p"))
     latest = latest.select("feed", F.col("_p.poll_id").alias("latest_poll"), F.col("_p.ok").alias("_ok"))
-    recs = R.with_event_time(R.with_fields(polls.records())).select("feed", "poll_id", "created_on")
+    recs = polls.decoded().select("feed", "poll_id", "created_on")
     seen = (
         recs.join(F.broadcast(latest.select("feed", F.col("latest_poll").alias("poll_id"))), ["feed", "poll_id"])
         .join(F.broadcast(cursors.select("feed", "cursor")), "feed")

@@ -98,3 +98,12 @@ def kind_columns(fields: DataFrame) -> DataFrame:
             value = J.nested_text(F.col("_f"), path)
         out[col] = F.when(F.col("kind").isin(kinds), value)
     return fields.withColumns(out)
+
+
+def decode(records: DataFrame) -> DataFrame:
+    """Records with has_created_on, parsed created_on and raw-table columns.
+
+    The record text is kept for path checks; the key -> text map is dropped
+    once the columns are taken from it.
+    """
+    return kind_columns(with_event_time(with_fields(records))).drop("_f")

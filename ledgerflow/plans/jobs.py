@@ -24,7 +24,8 @@ REPORT_DDL = "feed string, poll_id bigint, inserted bigint, cursor timestamp"
 
 def _raw_table_columns(wh: Warehouse) -> dict[str, list[str]]:
     """Columns of the raw tables that exist now; a kind without one creates it."""
-    return {k: schemas.KIND_COLUMNS[k] for k in schemas.KIND_COLUMNS if wh.has_raw_table(k)}
+    existing = wh.raw_kinds()
+    return {k: schemas.KIND_COLUMNS[k] for k in schemas.KIND_COLUMNS if k in existing}
 
 
 def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
@@ -39,10 +40,11 @@ def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
     Returns the per-poll report (feed, poll_id, inserted, cursor).
     """
     spark = wh.spark
-    plan = B.plan_load(LandedPolls(pages), wh.cursor_state(), mode)
+    batch = wh.next_batch(wh.raw_dir)
+    polls = LandedPolls(pages).materialize(f"{wh.root}/staging/batch={batch}")
+    plan = B.plan_load(polls, wh.cursor_state(), mode)
     failed = B.validate(plan, _raw_table_columns(wh))
 
-    batch = wh.next_batch(wh.raw_dir)
     runs = plan.runs.where(~F.col("feed").isin(list(failed))).select(
         "feed", "poll_id", "start_cursor").checkpoint()
 
@@ -118,3 +120,8 @@ def raw_rows_of_kind(wh: Warehouse, kind: str, since_batch: int = 0) -> DataFram
     return (wh.committed_raw_rows()
             .where((F.col("kind") == kind) & (F.col("batch_id") > since_batch))
             .select(*RECORD_KEYS, *cols))
+
+
+def committed_raw_batches(wh: Warehouse) -> list[int]:
+    """Raw batch numbers whose cursor rows were saved."""
+    return batch_numbers(wh.spark, wh.cursor_dir)

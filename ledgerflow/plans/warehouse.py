@@ -142,10 +142,12 @@ class Warehouse:
             return appended
         return base.select(*cols).unionByName(appended)
 
-    def has_raw_table(self, kind: str) -> bool:
-        if schemas.RAW_TABLE_OF_KIND[kind] in self.base:
-            return True
-        return self.committed_raw_rows().where(F.col("kind") == kind).limit(1).count() > 0
+    def raw_kinds(self) -> set[str]:
+        """Kinds whose raw table exists: started from an input table or appended to."""
+        kinds = {k for k, t in schemas.RAW_TABLE_OF_KIND.items() if t in self.base}
+        if batch_numbers(self.spark, self.cursor_dir):
+            kinds |= {r.kind for r in self.committed_raw_rows().select("kind").distinct().collect()}
+        return kinds
 
     # ---- facts -------------------------------------------------------------
     def facts(self) -> DataFrame:

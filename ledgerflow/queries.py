@@ -18,7 +18,8 @@ from ledgerflow.operators import gold as G
 from ledgerflow.operators import monitoring as M
 from ledgerflow.operators import records as R
 from ledgerflow.operators import silver as S
-from ledgerflow.plans import jobs
+from ledgerflow.plans import cycle, jobs
+from ledgerflow.streaming import rounds as ST
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import new_run_dir, prepare
 from ledgerflow.sources import tables
@@ -276,3 +277,75 @@ def late_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     plan = B.plan_load(LandedPolls(tables.feed_pages(spark, folder)), wh.cursor_state())
     return M.late_row_losses(plan, {k: wh.base[schemas.RAW_TABLE_OF_KIND[k]]
                                     for k in ("payin", "payout", "merchant")})
+
+
+class StopBeforeCursorSave(RuntimeError):
+    """Raised on purpose between the raw write and the cursor save."""
+
+
+def bronze_restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a raw load after its rows are written but before its cursors are
+    saved, start it again, and return every pay-in row the table now holds."""
+    wh = warehouse(spark, folder, "bronze-restart")
+    pages = tables.feed_pages(spark, folder)
+
+    def stop(batch: int) -> None:
+        raise StopBeforeCursorSave(f"stopped after writing raw batch {batch}")
+
+    try:
+        jobs.run_bronze(wh, pages, on_rows_written=stop)
+    except StopBeforeCursorSave:
+        pass
+    jobs.run_bronze(wh, pages)
+    return jobs.raw_rows_of_kind(wh, "payin")
+
+
+# ---- the scheduled cycle -------------------------------------------------------------------
+
+def merchant_etl_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Run raw load, fact load and summary refresh per poll round; returns the final summary."""
+    wh = warehouse(spark, folder, "cycle")
+    return cycle.run_cycle(wh, tables.feed_pages(spark, folder))
+
+
+def cycle_mark_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cycle and list transactions raw-loaded at or before their fact mark."""
+    wh = warehouse(spark, folder, "cycle-losses")
+    cycle.run_cycle(wh, tables.feed_pages(spark, folder), record_losses=True)
+    return cycle.recorded_losses(wh)
+
+
+# ---- continuous loads ----------------------------------------------------------------------
+
+def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landed polls round by round into the raw load; returns per-poll reports."""
+    wh = warehouse(spark, folder, "stream-bronze")
+    ST.land_rounds(tables.feed_pages(spark, folder), f"{wh.root}/landing")
+    q = ST.stream_bronze(wh, f"{wh.root}/landing", f"{wh.root}/_stream")
+    q.awaitTermination()
+    return ST.stream_reports(wh)
+
+
+def streaming_etl_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream poll rounds into the full cycle; returns the summary published last."""
+    wh = warehouse(spark, folder, "stream-cycle")
+    ST.land_rounds(tables.feed_pages(spark, folder), f"{wh.root}/landing")
+    q = ST.stream_cycle(wh, f"{wh.root}/landing", f"{wh.root}/_stream")
+    q.awaitTermination()
+    return wh.published_summary()
+
+
+def streaming_silver_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream raw pay-ins and pay-outs into the fact load; returns the appended facts."""
+    wh = warehouse(spark, folder, "stream-silver", ("fact_history",))
+    ddl = {k: tables.read_table(spark, folder, schemas.RAW_TABLE_OF_KIND[k]).schema for k in ("payin", "payout")}
+    q = ST.stream_facts(
+        wh, {k: (folder, f"{schemas.RAW_TABLE_OF_KIND[k]}.parquet") for k in ddl},
+        ddl, f"{wh.root}/_stream")
+    q.awaitTermination()
+    return _appended_facts(wh)
+
+
+def _appended_facts(wh: Warehouse) -> DataFrame:
+    from ledgerflow.plans.warehouse import read_batches
+    return read_batches(wh.spark, wh.fact_dir, schemas.FACT.fieldNames(), schemas.FACT).drop("batch")

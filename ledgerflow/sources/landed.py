@@ -137,13 +137,45 @@ def records_of(pages: DataFrame, counted: DataFrame) -> DataFrame:
 
 
 class LandedPolls:
-    """The page-level view of a ``feed_pages`` table, built once and reused."""
+    """The page-level view of a ``feed_pages`` table, built once and reused.
+
+    ``materialize`` writes the small page tables and the decoded records of
+    counted pages to a folder once, so a job that asks several questions of
+    the same polls parses each body only once and later reads only the
+    columns it needs.
+    """
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
         self.finals = final_pages(pages)
         self.cutoff = poll_cutoff(self.finals)
         self.counted = counted_pages(self.finals, self.cutoff)
+        self._decoded: DataFrame | None = None
 
     def records(self) -> DataFrame:
+        """Counted records as (feed, poll_id, page, kind, ordinal, record) JSON text."""
+        if self._decoded is not None:
+            return self._decoded.select(*PAGE_KEYS, "kind", "ordinal", "record")
         return records_of(self.pages, self.counted)
+
+    def decoded(self) -> DataFrame:
+        """Counted records with event time and raw-table columns decoded."""
+        if self._decoded is not None:
+            return self._decoded
+        from ledgerflow.operators.records import decode
+        return decode(self.records())
+
+    def materialize(self, folder: str) -> "LandedPolls":
+        """Write page facts, poll cutoffs and decoded records under ``folder``."""
+        spark = self.pages.sparkSession
+        staged = LandedPolls.__new__(LandedPolls)
+        staged.pages = self.pages
+        self.finals.write.mode("overwrite").parquet(f"{folder}/finals")
+        staged.finals = spark.read.parquet(f"{folder}/finals")
+        poll_cutoff(staged.finals).write.mode("overwrite").parquet(f"{folder}/cutoff")
+        staged.cutoff = spark.read.parquet(f"{folder}/cutoff")
+        staged.counted = counted_pages(staged.finals, staged.cutoff)
+        from ledgerflow.operators.records import decode
+        decode(records_of(self.pages, staged.counted)).write.mode("overwrite").parquet(f"{folder}/records")
+        staged._decoded = spark.read.parquet(f"{folder}/records")
+        return staged
