@@ -349,3 +349,28 @@ def streaming_silver_load(spark: SparkSession, folder: str) -> DataFrame:
 def _appended_facts(wh: Warehouse) -> DataFrame:
     from ledgerflow.plans.warehouse import read_batches
     return read_batches(wh.spark, wh.fact_dir, schemas.FACT.fieldNames(), schemas.FACT).drop("batch")
+
+
+# ---- relational database publishing --------------------------------------------------------
+
+def summary_jdbc_round_trip(spark: SparkSession, folder: str,
+                            url: str | None = None, table: str = "GOLD_MERCHANT_PNL") -> DataFrame:
+    """Publish the merchant summary over JDBC, replacing the table's rows, and read it back.
+
+    Without a URL it uses an in-memory embedded Derby database that only this
+    process sees.
+    """
+    import uuid
+
+    from ledgerflow.sources import jdbc
+
+    prepare(spark)
+    summary = G.merchant_summary(tables.fact_history(spark, folder), tables.merchants(spark, folder))
+    target = jdbc.JdbcTarget(
+        url or f"jdbc:derby:memory:ledgerflow_{uuid.uuid4().hex[:8]};create=true", table,
+        {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url is None else {})
+    jdbc.publish(summary, target)
+    back = jdbc.read_back(spark, target)
+    return back.select(*[back[c].cast(t).alias(c) for c, t in (
+        ("merchant_name", "string"), ("category", "string"), ("kyc_status", "string"),
+        ("total_payin", "double"), ("total_payout", "double"), ("txn_count", "bigint"))])
