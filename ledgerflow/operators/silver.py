@@ -141,3 +141,61 @@ def approx_amount_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFram
         .select("txn_type", "rows",
                 F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
     )
+
+
+# Reference SQL over tables named payins, payouts and fact_history. Wall-clock
+# time is the UTC rendering of the stored instant.
+FACT_MARKS_SQL = """
+SELECT t.txn_type,
+       COALESCE(MAX(f.ts), TIMESTAMP '1970-01-01 00:00:00') AS mark,
+       COUNT(f.ts) AS rows
+FROM (VALUES ('PAYIN'), ('PAYOUT')) t(txn_type)
+LEFT JOIN fact_history f ON f.txn_type = t.txn_type
+GROUP BY t.txn_type
+"""
+
+FACT_TYPE_TOTALS_SQL = """
+SELECT txn_type, COUNT(*) AS rows, COALESCE(SUM(txn_amount), 0) AS amount_sum,
+       COUNT(*) - COUNT(txn_amount) AS null_amounts, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM fact_history GROUP BY txn_type
+"""
+
+NEW_FACT_ROWS_SQL = """
+WITH marks AS (
+  SELECT t.txn_type, COALESCE(MAX(f.ts), TIMESTAMP '1970-01-01 00:00:00') AS mark
+  FROM (VALUES ('PAYIN'), ('PAYOUT')) t(txn_type)
+  LEFT JOIN fact_history f ON f.txn_type = t.txn_type GROUP BY t.txn_type),
+raw AS (
+  SELECT id, merchant_id, txn_amount, status, 'PAYIN' AS txn_type, created_on FROM payins
+  UNION ALL
+  SELECT id, merchant_id, txn_amount, status, 'PAYOUT' AS txn_type, created_on FROM payouts)
+SELECT r.id, r.merchant_id, CAST(trim(r.txn_amount) AS DOUBLE) AS txn_amount, r.status, r.txn_type,
+       (r.created_on AT TIME ZONE 'UTC') AS ts
+FROM raw r JOIN marks m ON r.txn_type = m.txn_type
+WHERE (r.created_on AT TIME ZONE 'UTC') > m.mark
+"""
+
+SILVER_BACKLOG_SQL = """
+WITH marks AS (
+  SELECT t.txn_type, COALESCE(MAX(f.ts), TIMESTAMP '1970-01-01 00:00:00') AS mark
+  FROM (VALUES ('PAYIN'), ('PAYOUT')) t(txn_type)
+  LEFT JOIN fact_history f ON f.txn_type = t.txn_type GROUP BY t.txn_type),
+raw AS (
+  SELECT 'PAYIN' AS txn_type, (created_on AT TIME ZONE 'UTC') AS wall FROM payins
+  UNION ALL
+  SELECT 'PAYOUT' AS txn_type, (created_on AT TIME ZONE 'UTC') AS wall FROM payouts)
+SELECT m.txn_type, m.mark, COUNT(r.wall) FILTER (WHERE r.wall > m.mark) AS pending_rows,
+       MAX(r.wall) AS latest_raw
+FROM marks m LEFT JOIN raw r ON r.txn_type = m.txn_type
+GROUP BY m.txn_type, m.mark
+"""
+
+DUPLICATE_FACT_IDS_SQL = """
+SELECT txn_type, id, COUNT(*) AS copies,
+       COUNT(DISTINCT (id, merchant_id, txn_amount, status, txn_type, ts)) = 1
+       AND COUNT(*) FILTER (WHERE merchant_id IS NULL) IN (0, COUNT(*))
+       AND COUNT(*) FILTER (WHERE txn_amount IS NULL) IN (0, COUNT(*))
+       AND COUNT(*) FILTER (WHERE status IS NULL) IN (0, COUNT(*)) AS identical
+FROM fact_history WHERE id IS NOT NULL
+GROUP BY txn_type, id HAVING COUNT(*) > 1
+"""
