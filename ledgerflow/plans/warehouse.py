@@ -140,7 +140,11 @@ class Warehouse:
         base = self.base.get(schemas.RAW_TABLE_OF_KIND[kind])
         if base is None:
             return appended
-        return base.select(*cols).unionByName(appended)
+        have = set(base.columns)
+        base = base.select(*[
+            F.col(c) if c in have else F.lit(None).cast(schemas.raw_column_type(c)).alias(c)
+            for c in cols])
+        return base.unionByName(appended)
 
     def raw_kinds(self) -> set[str]:
         """Kinds whose raw table exists: started from an input table or appended to."""
