@@ -74,16 +74,24 @@ def approx_distinct_ids_per_poll(records: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def status_update_blind_spots(records: DataFrame) -> DataFrame:
-    """Transactions served with changing status but an unchanged event time."""
-    env = R.envelope_records(records).where(
-        F.col("kind").isin("payin", "payout") & F.col("record_id").isNotNull()
-        & F.col("created_on_text").isNotNull())
-    status = R.with_fields(records).select(*R.RECORD_KEYS, F.col("_f")["status"].alias("status"))
-    rows = env.join(status, R.RECORD_KEYS)
+    """Transactions served with changing status but an unchanged event time.
+
+    One pass over the records: each is decoded once, and the per-record
+    figures reduce through partial aggregates (distinct statuses, earliest
+    and latest by (poll, page, ordinal), distinct polls).
+    """
+    f = R.with_fields(records).withColumn("_ty", J.record_type_map(F.col("record")))
+    rows = f.where(
+        F.col("kind").isin("payin", "payout")).select(
+        "feed", "poll_id", "page", "ordinal",
+        F.col("_f")["id"].alias("id"),
+        J.string_value(F.col("_f"), F.col("_ty"), "created_on").alias("created_on_text"),
+        F.col("_f")["status"].alias("status"),
+    ).where(F.col("id").isNotNull() & F.col("created_on_text").isNotNull())
     order = F.struct("poll_id", "page", "ordinal")
     value = F.struct(F.col("status").isNull().alias("n"), F.coalesce("status", F.lit("")).alias("v"))
     return (
-        rows.groupBy("feed", F.col("record_id").alias("id"), "created_on_text")
+        rows.groupBy("feed", "id", "created_on_text")
         .agg(F.count_distinct(value).alias("_statuses"),
              F.min_by("status", order).alias("first_status"),
              F.max_by("status", order).alias("last_status"),
@@ -126,7 +134,7 @@ def late_row_losses(plan, raw_tables: dict[str, DataFrame]) -> DataFrame:
     for kind, table in raw_tables.items():
         part = table.select(F.lit(kind).alias("kind"), F.col("id").alias("_id")).where(F.col("_id").isNotNull())
         ids = part if ids is None else ids.unionByName(part)
-    late = late.select(*R.RECORD_KEYS, "kind", F.col("_f")["id"].alias("id"), "created_on",
+    late = late.select(*R.RECORD_KEYS, "kind", "id", "created_on",
                        F.col("start_cursor").alias("cursor"))
     ids = ids.distinct().withColumnRenamed("kind", "_kind")
     return late.join(ids, (late["kind"] == ids["_kind"]) & (late["id"] == ids["_id"]), "left_anti")

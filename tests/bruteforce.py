@@ -149,3 +149,70 @@ def leaves(rec, prefix=""):
             yield from leaves(v, prefix + k + ".")
         else:
             yield prefix + k, text(v)
+
+
+def run_poll(records_of_poll, cursor):
+    """One raw-load run: (inserted [(loc, kind, rec, time)], new cursor)."""
+    out, newest = [], None
+    for loc, kind, rec in sorted(records_of_poll):
+        t = parse_time(rec.get("created_on")) if isinstance(rec, dict) else None
+        if t is not None and t > cursor:
+            out.append((loc, kind, rec, t))
+            newest = t if newest is None or t > newest else newest
+    return out, (max(cursor, newest) if newest is not None else cursor)
+
+
+def cycle(pages, cursor_rows, raw, facts):
+    """Rounds of raw load, fact load and summary over plain rows.
+
+    raw: {kind: [dict]} with id, merchant_id, txn_amount (text), status, created_on (aware),
+    name, category, kyc_status. facts: [dict] with the fact columns (ts naive UTC).
+    Returns (summary {group: (payin, payout, count)}, losses [(loc, txn_type, time, mark)]).
+    """
+    cur = current_cursors(pages, cursor_rows)
+    recs = defaultdict(list)
+    for f, p, page, i, kind, rec in records(pages):
+        recs[(f, p)].append(((f, p, page, i), kind, rec))
+    polls = defaultdict(list)
+    for (f, p) in cutoff(pages):
+        polls[f].append(p)
+    rounds = max((len(v) for v in polls.values()), default=0)
+    losses = []
+    for k in range(rounds):
+        inserted = []
+        for f, ps in polls.items():
+            ps = sorted(ps)
+            if k < len(ps):
+                rows, cur[f] = run_poll(recs[(f, ps[k])], cur[f])
+                inserted += rows
+        for loc, kind, rec, t in inserted:
+            row = {c: text(rec.get(c)) for c in ("id", "merchant_id", "txn_amount", "status",
+                                                 "name", "category", "kyc_status")}
+            row["created_on"] = t
+            raw.setdefault(kind, []).append(row)
+        marks = {}
+        for tt in ("PAYIN", "PAYOUT"):
+            ts = [f["ts"] for f in facts if f["txn_type"] == tt]
+            marks[tt] = max(ts) if ts else datetime(1970, 1, 1)
+        for loc, kind, rec, t in inserted:
+            tt = {"payin": "PAYIN", "payout": "PAYOUT"}.get(kind)
+            if tt and t.replace(tzinfo=None) <= marks[tt]:
+                losses.append((loc, tt, t, marks[tt]))
+        for kind, tt in (("payin", "PAYIN"), ("payout", "PAYOUT")):
+            for r in raw.get(kind, []):
+                wall = r["created_on"].astimezone(timezone.utc).replace(tzinfo=None)
+                if wall > marks[tt]:
+                    amt = None if r["txn_amount"] is None else float(r["txn_amount"].strip())
+                    facts.append({"merchant_id": r["merchant_id"], "txn_amount": amt,
+                                  "txn_type": tt, "ts": wall})
+    by_id = defaultdict(list)
+    for m in raw.get("merchant", []):
+        by_id[m["id"]].append((m["name"], m["category"], m["kyc_status"]))
+    summary = defaultdict(lambda: [0.0, 0.0, 0])
+    for f in facts:
+        for g in by_id.get(f["merchant_id"], []):
+            s = summary[g]
+            if f["txn_amount"] is not None:
+                s[0 if f["txn_type"] == "PAYIN" else 1] += f["txn_amount"] if f["txn_type"] in ("PAYIN", "PAYOUT") else 0
+            s[2] += 1
+    return dict(summary), losses
