@@ -91,7 +91,9 @@ def _first_records(recs: DataFrame, polls: LandedPolls, limit: int) -> DataFrame
     from pyspark.sql import Window
 
     w = Window.partitionBy(*POLL_KEYS).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = polls.counted.select(
+    # Every counted page holds at least one record, so pages past ``limit``
+    # can never be among the first ``limit`` records.
+    offsets = polls.counted.where(F.col("page") <= limit).select(
         *POLL_KEYS, "page",
         F.coalesce(F.sum("n_records").over(w), F.lit(0)).alias("_offset"))
     return (
@@ -120,16 +122,23 @@ def schema_drift(paths: DataFrame, table_columns: dict[str, list[str]]) -> DataF
 
 
 def validate(plan: BronzePlan, table_columns: dict[str, list[str]]) -> dict[str, str]:
-    """Feeds whose load must fail, with the reason (empty when all pass)."""
+    """Feeds whose load must fail, with the first reason found (empty when all pass).
+
+    Each check reduces to at most one row per feed before anything reaches
+    the driver, so the result stays as small as the number of feeds.
+    """
     failed: dict[str, str] = {}
-    for row in plan.polls.cutoff.where(~F.col("ok")).select(*POLL_KEYS).collect():
+    first_bad_poll = (plan.polls.cutoff.where(~F.col("ok"))
+                      .groupBy("feed").agg(F.min("poll_id").alias("poll_id")))
+    for row in first_bad_poll.collect():
         failed.setdefault(row.feed, f"poll {row.poll_id} failed before its last page")
-    missing = (
+    pages_without_time = (
         plan.polls.decoded().groupBy("feed", "poll_id", "page")
         .agg(F.count_if("has_created_on").alias("with_key"))
-        .where(F.col("with_key") == 0).collect())
-    for row in missing:
-        failed.setdefault(row.feed, f"page {row.page} of poll {row.poll_id} has no created_on")
+        .where(F.col("with_key") == 0)
+        .groupBy("feed").agg(F.min(F.struct("poll_id", "page")).alias("at")))
+    for row in pages_without_time.collect():
+        failed.setdefault(row.feed, f"page {row.at.page} of poll {row.at.poll_id} has no created_on")
     if table_columns:
         depth = R.record_depth(plan.inserted)
         leaves = J.flatten(plan.inserted.select("feed", "kind", "record"), ["feed", "kind"], "record", depth)
@@ -138,7 +147,8 @@ def validate(plan: BronzePlan, table_columns: dict[str, list[str]]) -> dict[str,
         cols = spark.createDataFrame(
             [(k, c) for k, cs in table_columns.items() for c in cs], "kind string, path string")
         new = (per_feed.where(F.col("kind").isin(list(table_columns)))
-               .join(F.broadcast(cols), ["kind", "path"], "left_anti").collect())
-        for row in new:
-            failed.setdefault(row.feed, f"field {row.path} is not a column of the {row.kind} table")
+               .join(F.broadcast(cols), ["kind", "path"], "left_anti")
+               .groupBy("feed").agg(F.min(F.struct("kind", "path")).alias("f")))
+        for row in new.collect():
+            failed.setdefault(row.feed, f"field {row.f.path} is not a column of the {row.f.kind} table")
     return failed

@@ -135,7 +135,7 @@ def bronze_load(pages, cursor_rows, mode="filtered", bound=3000):
 
 
 def text(v):
-    """Contract text of a JSON value: strings as is, others as compact JSON."""
+    """Text of a JSON value as the raw tables keep it: strings as is, others as compact JSON."""
     if v is None:
         return None
     if isinstance(v, str):
