@@ -163,3 +163,31 @@ def test_marks_are_independent_and_epoch_when_empty(spark):
     prepare(spark)
     marks = {r.txn_type: (r.mark, r.rows) for r in silver.fact_marks(facts).collect()}
     assert marks == {"PAYIN": (datetime(2024, 1, 1), 1), "PAYOUT": (datetime(1970, 1, 1), 0)}
+
+
+def test_bare_array_records(spark):
+    from ledgerflow.operators.monitoring import bare_array_records
+    prepare(spark)
+    rows = [
+        ("payin-x", 1, 1, 200, '[{"id":"a","n":1.5,"name":"é"}, "s", null, [1, 2]]'),
+        ("payin-x", 1, 2, 200, '{"data":[{"id":"b"}]}'),
+        ("payin-x", 1, 3, 200, '[{"id":'),
+        ("payin-x", 1, 4, 500, '[{"id":"c"}]'),
+        ("payin-x", 1, 5, 200, None),
+    ]
+    got = sorted(tuple(r) for r in bare_array_records(_pages(spark, rows)).collect())
+    assert got == [("payin-x", 1, 1, 0, '{"id":"a","n":1.5,"name":"é"}'), ("payin-x", 1, 1, 1, '"s"'),
+                   ("payin-x", 1, 1, 2, "null"), ("payin-x", 1, 1, 3, "[1,2]")]
+
+
+def test_status_blind_spots(spark):
+    from ledgerflow.operators.monitoring import status_update_blind_spots
+    prepare(spark)
+    rec = '{"id":"p1","status":%s,"created_on":"2024-06-30T00:00:00Z"}'
+    rows = [
+        ("payin-x", 1, 1, 200, '{"data":[%s]}' % (rec % '"PENDING"')),
+        ("payin-x", 2, 1, 200, '{"data":[%s,%s]}' % (rec % '"SUCCESS"', rec % "null")),
+    ]
+    polls = LandedPolls(_pages(spark, rows))
+    got = [tuple(r) for r in status_update_blind_spots(polls.records()).collect()]
+    assert got == [("payin-x", "p1", "2024-06-30T00:00:00Z", "PENDING", None, 2)]
