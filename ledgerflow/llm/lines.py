@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.staging import staged
+from ledgerflow.llm.staging import sent_if_small, staged
 from ledgerflow.sources.tables import read_table
 
 EDITS = 2
 LEAST_CHARACTERS = 16
 LEAST_FOR_EDITS = 32
+#: Frequent letters, counted to tell apart lines that only share a segment.
+COUNTED = "etaoinsr"
 
 
 def _cuts(length: Column, edits: int) -> list[Column]:
@@ -43,6 +45,22 @@ def segment_keys(line: Column, length: Column, edits: int = EDITS) -> tuple[list
     return listed, more
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of eight letters occurs, up to 255 times, in one number."""
+    n = F.length(line)
+    counts = [F.least(n - F.length(F.replace(line, F.lit(c))), F.lit(255)).cast("long") for c in COUNTED]
+    total = counts[0]
+    for i, c in enumerate(counts[1:], 1):
+        total = total.bitwiseOR(F.shiftleft(c, 8 * i))
+    return total
+
+
+def may_be_close(a: Column, b: Column, edits: int) -> Column:
+    """Whether letter counts allow so few edits: each changes at most two of them by one."""
+    byte = lambda c, i: F.shiftrightunsigned(c, 8 * i).bitwiseAND(F.lit(255))
+    return sum((F.abs(byte(a, i) - byte(b, i)) for i in range(1, len(COUNTED))), F.abs(byte(a, 0) - byte(b, 0))) <= 2 * edits
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """The distinct lines of each document that are long enough to compare."""
     rows = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
@@ -52,13 +70,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _close_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """Pairs of distinct lines that few edits turn into one another."""
     def exploded(name: str, *prefixes: str) -> DataFrame:
-        return distinct.select(F.explode(F.array(*[c for c in distinct.columns if c.startswith(prefixes)])).alias("key"), F.col("id").alias(name))
+        return distinct.select(F.explode(F.array(*[c for c in distinct.columns if c.startswith(prefixes)])).alias("key"),
+                               F.col("id").alias(name), F.col("letters").alias(f"letters_{name}"))
 
     listed, sought = exploded("a", "listed_"), exploded("b", "listed_", "more_")
-    pairs = staged(listed.join(sought, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+    close = (F.col("a") != F.col("b")) & may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
+    pairs = staged(listed.join(sought, "key").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                    "line-pairs")
     ids = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
-    texts = staged(_lines(docs).join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
+    texts = staged(_lines(docs).join(sent_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
     return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 
@@ -78,6 +98,7 @@ def deduplicate_lines(docs: DataFrame, edits: int = EDITS, drop_emptied: bool =
     lines = _lines(own)
     listed, more = segment_keys(F.col("line"), F.col("length"), edits)
     keys = {f"listed_{i}": k for i, k in enumerate(listed)} | {f"more_{i}": k for i, k in enumerate(more)}
+    keys["letters"] = letter_counts(F.col("line"))
     long_enough = F.col("length") >= LEAST_FOR_EDITS
     # Equal lines have equal keys, so any aggregate of them will do; this one needs no sorting.
     distinct = staged(lines.select("id", "doc_id", "length", *[F.when(long_enough, k).alias(c) for c, k in keys.items()])

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.session import new_run_dir
 
@@ -17,3 +21,15 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A staged table of a few narrow columns, marked for broadcast only if its counted rows are few."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 400) -> Iterator[pa.RecordBatch]:
+    """Batches cut up, so that what is made from one stays small in memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
