@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.staging import staged
+from ledgerflow.llm.staging import in_slices, staged
 from ledgerflow.llm.wordhash import mixed, runs, words_of
 from ledgerflow.sources.tables import read_table
 
@@ -159,7 +159,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     cells = staged(_cells(members, percent), "cells")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [s.astype("<u8").tobytes() for s in shingle_sets(t.as_py() for t in batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.staging import staged
+from ledgerflow.llm.staging import in_slices, staged
 from ledgerflow.llm.tokens import default_tokenizer, encoder
 from ledgerflow.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, end = TaskContext.get().partitionId(), [0] * (capacity + 1), np.array([end_id], "<u4").tobytes()
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in in_slices(batches):
             rows: dict[str, list] = {k: [] for k in ("row", "piece", "start", "length", "part", "nth", "ids")}
             for i, text in enumerate(batch.column("text")):
                 ids = encode(text.as_py()) + end

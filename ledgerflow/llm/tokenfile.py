@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.staging import staged
+from ledgerflow.llm.staging import in_slices, staged
 from ledgerflow.llm.tokens import default_tokenizer, encoder
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
@@ -131,7 +131,7 @@ def decode_block(payload: bytes, offsets: np.ndarray, sizes: np.ndarray,
 def _tokenise(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = pa.array([encode(t.as_py()) + end for t in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
@@ -142,7 +142,7 @@ def _count_tokens(tokenised: DataFrame) -> np.ndarray:
     """How often each id occurs; as many numbers as the vocabulary has entries."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
@@ -174,9 +174,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None, e
     bounds = np.unique(tokenised.approxQuantile("doc_id", [i / n_parts for i in range(1, n_parts)], 0.1 / n_parts))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in in_slices(batches):
             texts = batch.column("ids").to_pylist()
             sizes = np.array([len(t) // 4 for t in texts])
             payloads, offsets = encode_documents(np.frombuffer(b"".join(texts), "<u4"), sizes, codes, lengths)

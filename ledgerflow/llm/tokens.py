@@ -30,64 +30,73 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Gives the ids that the tokenizer gives for a whole text, from parts of it.
 
     A byte-level tokenizer of this kind first splits a text into words, and a
     blank with other text on either side always starts a new one. Encoding the
     parts between such blanks by themselves thus gives the same ids, and most
-    parts occur again and again.
+    parts occur again and again. As a dict, it holds the ids of parts that
+    follow a blank, and works them out when they are first asked for.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.spaced_out: set[str] = set()
+        self.spaced_out = False
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _word(self, signs: str) -> bytes:
+        """Ids of one word in the vocabulary's own spelling."""
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(signs)])
+
     def _piece(self, piece: str) -> bytes:
-        """Ids of a word or a run of signs, with the blank before it, or of a line end."""
+        """Ids of a word or a run of signs without a blank before it, or of a line end."""
         found = self.pieces.get(piece)
         if found is None:
-            signs = piece.encode().decode("latin-1").translate(_BYTE_SIGNS)
-            found = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(signs)])
+            found = self._word(piece.encode().decode("latin-1").translate(_BYTE_SIGNS))
+            if len(self.pieces) < self.max_words // 4:
+                self.pieces[piece] = found
         return found
 
-    def _after_blank(self, part: str) -> bytes:
-        """Ids of a blank and then ``part``."""
-        if _PLAIN.fullmatch(part):
+    def __missing__(self, part: str) -> bytes:
+        if part.isalpha() and part.isascii():
+            ids = self._word("\u0120" + part)
+        elif part[-1:] in (",", ".") and part[:-1].isalpha() and part.isascii():
+            ids = self[part[:-1]] + self._piece(part[-1])
+        elif _PLAIN.fullmatch(part):
             first, *more = _PIECE.findall(part)
-            ids = self._piece(" " + first)
-            return ids + b"".join(map(self._piece, more)) if more else ids
-        if not part or part[0].isspace():
-            self.spaced_out.add(part)
-        return self._whole(" " + part)
+            if more:
+                ids = self[first] + b"".join(map(self._piece, more))
+            else:
+                ids = self._word((" " + part).encode().decode("latin-1").translate(_BYTE_SIGNS))
+        else:
+            self.spaced_out |= not part or part[0].isspace()
+            return self._whole(" " + part)
+        if len(self) < self.max_words:
+            self[part] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
         first, *rest = text.split(" ")
-        parts = set(rest)
-        new = parts.difference(self.known)
-        if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            self.pieces.clear()
-            new = parts
-        for part in new:
-            self.known[part] = self._after_blank(part)
-        if not self.spaced_out.isdisjoint(parts) and _INNER_BLANK.search(text):
+        self.spaced_out = False
+        ids = b"".join(map(self.__getitem__, rest))
+        if self.spaced_out and _INNER_BLANK.search(text):
             return self._whole(text)
-        return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, rest))
+        return self._whole(first) + ids if first else ids
 
 
 def encoder(path: str) -> WordEncoder:
