@@ -56,7 +56,7 @@ def runs(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
-def in_portions(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[list[str]]:
+def in_portions(texts: Iterable[str | None], most: int = 1 << 18) -> Iterator[list[str]]:
     """Texts in lists of about ``most`` characters, so that work on them needs little memory."""
     held, size = [], 0
     for text in texts:
