@@ -7,7 +7,7 @@ from pyspark.sql import Column, functions as F
 # Accepted event-time text: date, 'T' or one space, time, an optional 1-6
 # digit fraction, then optionally 'Z' or a +HH:MM / -HH:MM offset.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Latest representable event time: anything after this day is rejected,

@@ -34,7 +34,8 @@ def envelope_facts(body: Column) -> dict[str, Column]:
     """
     env = envelope(body)
     bad = env["_corrupt_record"]
-    looks_like_object = F.ltrim(body).startswith("{")
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     is_object = body.isNotNull() & looks_like_object & (
         bad.isNull() | F.json_object_keys(bad).isNotNull())
     data = F.when(bad.isNull(), env["data"])

@@ -62,7 +62,7 @@ def plan_load(polls: LandedPolls, cursor_state: DataFrame, mode: str = "filtered
     polls_all = polls.cutoff.select(*POLL_KEYS, "kind", "ok")
     runs = C.poll_start_cursors(polls_all.join(poll_max, POLL_KEYS, "left"), starts)
 
-    joined = recs.join(F.broadcast(runs.select(*POLL_KEYS, "start_cursor")), POLL_KEYS)
+    joined = recs.join(runs.select(*POLL_KEYS, "start_cursor"), POLL_KEYS)
     if mode == "unfiltered":
         inserted = joined
     else:
@@ -97,7 +97,7 @@ def _first_records(recs: DataFrame, polls: LandedPolls, limit: int) -> DataFrame
         *POLL_KEYS, "page",
         F.coalesce(F.sum("n_records").over(w), F.lit(0)).alias("_offset"))
     return (
-        recs.join(F.broadcast(offsets), POLL_KEYS + ["page"])
+        recs.join(offsets, POLL_KEYS + ["page"])
         .where(F.col("_offset") + F.col("ordinal") < limit)
         .drop("_offset")
     )
@@ -133,7 +133,7 @@ def validate(plan: BronzePlan, table_columns: dict[str, list[str]]) -> dict[str,
     for row in first_bad_poll.collect():
         failed.setdefault(row.feed, f"poll {row.poll_id} failed before its last page")
     pages_without_time = (
-        plan.polls.decoded().groupBy("feed", "poll_id", "page")
+        plan.records.groupBy("feed", "poll_id", "page")
         .agg(F.count_if("has_created_on").alias("with_key"))
         .where(F.col("with_key") == 0)
         .groupBy("feed").agg(F.min(F.struct("poll_id", "page")).alias("at")))

@@ -30,7 +30,7 @@ def current_cursors(feeds: DataFrame, state: DataFrame) -> DataFrame:
 def cursor_filter(times: DataFrame, cursors: DataFrame) -> DataFrame:
     """Records strictly newer than their feed's cursor; NULL times drop out."""
     return (
-        times.join(F.broadcast(cursors.select("feed", "cursor")), "feed")
+        times.join(cursors.select("feed", "cursor"), "feed")
         .where(F.col("created_on") > F.col("cursor"))
         .drop("cursor")
     )

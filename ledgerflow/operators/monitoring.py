@@ -93,7 +93,7 @@ def status_update_blind_spots(records: DataFrame) -> DataFrame:
     return (
         rows.groupBy("feed", "id", "created_on_text")
         .agg(F.count_distinct(value).alias("_statuses"),
-             F.min_by("status", order).alias("first_status"),
+             F.min_by("status", F.struct("poll_id", -F.col("page"), -F.col("ordinal"))).alias("first_status"),
              F.max_by("status", order).alias("last_status"),
              F.count_distinct("poll_id").alias("polls"))
         .where(F.col("_statuses") > 1)
@@ -109,8 +109,8 @@ def feed_freshness(polls: LandedPolls, cursors: DataFrame) -> DataFrame:
     latest = latest.select("feed", F.col("_p.poll_id").alias("latest_poll"), F.col("_p.ok").alias("_ok"))
     recs = polls.decoded().select("feed", "poll_id", "created_on")
     seen = (
-        recs.join(F.broadcast(latest.select("feed", F.col("latest_poll").alias("poll_id"))), ["feed", "poll_id"])
-        .join(F.broadcast(cursors.select("feed", "cursor")), "feed")
+        recs.join(latest.select("feed", F.col("latest_poll").alias("poll_id")), ["feed", "poll_id"])
+        .join(cursors.select("feed", "cursor"), "feed")
         .groupBy("feed")
         .agg(F.max("created_on").alias("latest_seen"),
              F.count_if(F.col("created_on") > F.col("cursor")).alias("pending"))
@@ -128,7 +128,7 @@ def feed_freshness(polls: LandedPolls, cursors: DataFrame) -> DataFrame:
 
 def late_row_losses(plan, raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Records with valid times at or before their run's cursor that no raw table holds."""
-    recs = plan.records.join(F.broadcast(plan.runs.select(*POLL_KEYS, "start_cursor")), POLL_KEYS)
+    recs = plan.records.join(plan.runs.select(*POLL_KEYS, "start_cursor"), POLL_KEYS)
     late = recs.where(F.col("created_on").isNotNull() & (F.col("created_on") <= F.col("start_cursor")))
     ids = None
     for kind, table in raw_tables.items():

@@ -30,9 +30,14 @@ def fact_marks(facts: DataFrame) -> DataFrame:
     )
 
 
-def collect_marks(facts: DataFrame) -> dict[str, object]:
-    """The two marks as driver values (two rows), for literal, pushed-down filters."""
-    return {r.txn_type: r.mark for r in fact_marks(facts).collect()}
+def collect_marks(facts: DataFrame) -> dict[str, int]:
+    """The two marks as driver values (two rows), for literal, pushed-down filters.
+
+    They are microseconds since the epoch: a Python datetime would be read in
+    the time zone of the machine that plans the query.
+    """
+    marks = fact_marks(facts).select("txn_type", F.unix_micros(F.col("mark").cast("timestamp")).alias("mark"))
+    return {r.txn_type: r.mark for r in marks.collect()}
 
 
 def _tagged(raw: DataFrame, txn_type: str) -> DataFrame:
@@ -47,11 +52,10 @@ def raw_transactions(payins: DataFrame, payouts: DataFrame) -> DataFrame:
 
 
 def _after_mark(raw: DataFrame, mark) -> DataFrame:
-    # The bound is cast to the column's type, so the filter reaches the scan.
+    # The bound has the column's type, so the filter reaches the scan.
     if mark is None:
         return raw
-    bound = F.lit(mark).cast("timestamp_ntz").cast("timestamp")
-    return raw.where(F.col("created_on") > bound)
+    return raw.where(F.col("created_on") > F.timestamp_micros(F.lit(mark)))
 
 
 def fact_rows(raw: DataFrame, txn_type: str) -> DataFrame:
@@ -66,7 +70,7 @@ def fact_rows(raw: DataFrame, txn_type: str) -> DataFrame:
     )
 
 
-def new_fact_rows(payins: DataFrame, payouts: DataFrame, marks: dict[str, object]) -> DataFrame:
+def new_fact_rows(payins: DataFrame, payouts: DataFrame, marks: dict[str, int]) -> DataFrame:
     """Rows the fact load appends: raw rows strictly after their own type's mark."""
     return fact_rows(_after_mark(payins, marks.get(schemas.PAYIN)), schemas.PAYIN).unionByName(
         fact_rows(_after_mark(payouts, marks.get(schemas.PAYOUT)), schemas.PAYOUT))

@@ -30,7 +30,7 @@ def poll_rounds(pages: DataFrame) -> DataFrame:
 def pages_of_round(pages: DataFrame, rounds: DataFrame, k: int) -> DataFrame:
     """Landed pages of the polls in round k (a semi-join with one row per poll)."""
     polls = rounds.where(F.col("round") == k).select("feed", "poll_id")
-    return pages.join(F.broadcast(polls), ["feed", "poll_id"], "left_semi")
+    return pages.join(polls, ["feed", "poll_id"], "left_semi")
 
 
 def mark_losses(wh: Warehouse, batch: int, marks: dict) -> DataFrame:
@@ -38,8 +38,8 @@ def mark_losses(wh: Warehouse, batch: int, marks: dict) -> DataFrame:
     rows = wh.committed_raw_rows().where(
         (F.col("batch_id") == batch) & F.col("kind").isin("payin", "payout"))
     txn_type = F.when(F.col("kind") == "payin", F.lit(schemas.PAYIN)).otherwise(F.lit(schemas.PAYOUT))
-    mark = (F.when(txn_type == schemas.PAYIN, F.lit(marks[schemas.PAYIN]))
-            .otherwise(F.lit(marks[schemas.PAYOUT]))).cast("timestamp_ntz")
+    mark = F.timestamp_micros(F.when(txn_type == schemas.PAYIN, F.lit(marks[schemas.PAYIN]))
+                              .otherwise(F.lit(marks[schemas.PAYOUT]))).cast("timestamp_ntz")
     return (
         rows.select("feed", "poll_id", "page", "ordinal", txn_type.alias("txn_type"), "created_on",
                     mark.alias("mark"))

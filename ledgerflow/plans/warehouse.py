@@ -131,7 +131,7 @@ class Warehouse:
         raw = read_batches(self.spark, self.raw_dir, RAW_WITH_BATCH.fieldNames(), RAW_WITH_BATCH)
         commits = self.appended_cursor_rows().select(
             F.col("source_name").alias("feed"), "batch_id").distinct()
-        return raw.join(F.broadcast(commits), ["feed", "batch_id"], "left_semi")
+        return raw.join(commits, ["feed", "batch_id"], "left_semi")
 
     def raw_table(self, kind: str) -> DataFrame:
         """The raw table of a kind: its starting rows plus committed appends."""

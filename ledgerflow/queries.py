@@ -15,6 +15,7 @@ from ledgerflow.functions import eventtime
 from ledgerflow.operators import bronze as B
 from ledgerflow.operators import cursors as C
 from ledgerflow.operators import gold as G
+from ledgerflow.operators import reviews as RV
 from ledgerflow.operators import monitoring as M
 from ledgerflow.operators import records as R
 from ledgerflow.operators import silver as S
@@ -340,7 +341,7 @@ def streaming_silver_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder, "stream-silver", ("fact_history",))
     ddl = {k: tables.read_table(spark, folder, schemas.RAW_TABLE_OF_KIND[k]).schema for k in ("payin", "payout")}
     q = ST.stream_facts(
-        wh, {k: (folder, f"{schemas.RAW_TABLE_OF_KIND[k]}.parquet") for k in ddl},
+        wh, {k: f"{folder.rstrip('/')}/{schemas.RAW_TABLE_OF_KIND[k]}.parquet" for k in ddl},
         ddl, f"{wh.root}/_stream")
     q.awaitTermination()
     return _appended_facts(wh)
@@ -351,6 +352,27 @@ def _appended_facts(wh: Warehouse) -> DataFrame:
     return read_batches(wh.spark, wh.fact_dir, schemas.FACT.fieldNames(), schemas.FACT).drop("batch")
 
 
+# ---- trends, compliance and audits ---------------------------------------------------------
+
+def merchant_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay-in and pay-out totals and counts per merchant group and day."""
+    prepare(spark)
+    return RV.merchant_daily_flow(tables.fact_history(spark, folder), tables.merchants(spark, folder))
+
+
+def merchant_kyc_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Money each merchant moved under the KYC status it had at the time."""
+    prepare(spark)
+    return RV.merchant_kyc_exposure(tables.fact_history(spark, folder), tables.merchants(spark, folder))
+
+
+def raw_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transactions against the fact table, per type and day."""
+    prepare(spark)
+    return RV.raw_fact_reconciliation(
+        tables.payins(spark, folder), tables.payouts(spark, folder), tables.fact_history(spark, folder))
+
+
 # ---- relational database publishing --------------------------------------------------------
 
 def summary_jdbc_round_trip(spark: SparkSession, folder: str,

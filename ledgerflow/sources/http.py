@@ -95,25 +95,22 @@ def _as_feed_pages(responses: DataFrame) -> DataFrame:
 
 
 def fetch_polls(spark: SparkSession, polls: DataFrame, transport: Transport, landing: str,
-                wave: int = 8, max_waves: int = 100000) -> DataFrame:
+                wave: int = 8) -> DataFrame:
     """Fetch one poll of every feed in ``polls`` and land every attempt.
 
     ``polls`` has (feed, kind, poll_id, url, from_ts, count); from_ts and
     count may be NULL. Returns the landed pages, in the ``feed_pages`` layout.
     """
     open_polls = polls.select("feed", "kind", "poll_id", "url", "from_ts", "count")
-    first, n = 1, 0
-    while n < max_waves:
+    first = 1
+    while not open_polls.isEmpty():
         reqs = _requests(open_polls, first, wave).repartition(
             max(1, spark.sparkContext.defaultParallelism))
         _as_feed_pages(transport(reqs)).write.mode("append").parquet(landing)
         landed = spark.read.schema(FEED_PAGES).parquet(landing)
         cut = poll_cutoff(final_pages(landed.join(
-            F.broadcast(open_polls.select("feed", "poll_id")), ["feed", "poll_id"], "left_semi")))
+            open_polls.select("feed", "poll_id"), ["feed", "poll_id"], "left_semi")))
         ended = cut.where(F.col("last_page") < first + wave).select("feed", "poll_id")
         open_polls = open_polls.join(ended, ["feed", "poll_id"], "left_anti").checkpoint()
-        if open_polls.isEmpty():
-            break
         first += wave
-        n += 1
     return spark.read.schema(FEED_PAGES).parquet(landing)

@@ -38,10 +38,6 @@ def land_rounds(pages: DataFrame, landing: str) -> int:
     return n
 
 
-def landed_pages(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.schema(FEED_PAGES).parquet(f"{landing}/pages/round=*")
-
-
 def _poll_stream(spark: SparkSession, landing: str) -> DataFrame:
     return (spark.readStream.schema(MARKER_DDL).option("maxFilesPerTrigger", 1)
             .json(f"{landing}/markers/round=*/*.json"))
@@ -50,11 +46,14 @@ def _poll_stream(spark: SparkSession, landing: str) -> DataFrame:
 def _run_stream(spark: SparkSession, landing: str, checkpoint: str,
                 per_batch: Callable[[DataFrame], None], available_now: bool = True,
                 interval: str = "5 minutes"):
-    pages = landed_pages(spark, landing)
-
     def handle(markers: DataFrame, epoch_id: int) -> None:
         polls = markers.select("feed", "poll_id").distinct()
-        batch_pages = pages.join(F.broadcast(polls), ["feed", "poll_id"], "left_semi")
+        # A batch is one marker file, so this is one round, which landed before its marker.
+        rounds = [r["round"] for r in markers.select("round").distinct().collect()]
+        if not rounds:
+            return
+        pages = spark.read.schema(FEED_PAGES).parquet(*[f"{landing}/pages/round={k}" for k in rounds])
+        batch_pages = pages.join(polls, ["feed", "poll_id"], "left_semi")
         per_batch(batch_pages)
 
     writer = _poll_stream(spark, landing).writeStream.foreachBatch(handle).option(
@@ -93,17 +92,17 @@ def stream_facts(wh: Warehouse, sources: dict[str, str], schemas_ddl: dict[str,
                  checkpoint: str, available_now: bool = True):
     """Continuous fact load: raw rows stream in and are appended past the moving marks.
 
-    ``sources`` maps a kind (payin, payout) to (folder, file-name glob) of
-    the raw files to stream.
+    ``sources`` maps a kind (payin, payout) to the raw table to stream: one
+    Parquet file or a folder of them.
     """
     from ledgerflow.operators import silver as S
     from ledgerflow import schemas as SC
 
     spark = wh.spark
     streams = []
-    for kind, (folder, name_glob) in sources.items():
-        s = (spark.readStream.schema(schemas_ddl[kind]).option("pathGlobFilter", name_glob)
-             .parquet(folder)).select(
+    for kind, path in sources.items():
+        # As a pattern, the path may name a file as well as a folder.
+        s = spark.readStream.schema(schemas_ddl[kind]).parquet(f"{path}*").select(
             "id", "merchant_id", "txn_amount", "status", "created_on").withColumn("kind", F.lit(kind))
         streams.append(s)
     stream = streams[0]

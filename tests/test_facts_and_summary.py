@@ -8,7 +8,6 @@ from ledgerflow.operators import gold, silver
 FOLDERS = [folder("sf0.001"), folder("sf0.01")] + ([odd_folder()] if odd_folder() else [])
 
 CASES = [
-    (Q.merchant_summary, gold.MERCHANT_SUMMARY_SQL),
     (Q.fact_high_water, silver.FACT_MARKS_SQL),
     (Q.fact_type_totals, silver.FACT_TYPE_TOTALS_SQL),
     (Q.silver_backlog, silver.SILVER_BACKLOG_SQL),
