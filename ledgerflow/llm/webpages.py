@@ -5,8 +5,8 @@ token. Tokens that occur equally often on each page of a site form a class. A
 class whose tokens keep one order on all pages belongs to the site's template,
 and classes nest: those that occur once a page hold the repeated ones, such as
 menu entries. What the template does not fix are slots. Of these, the text
-extracted is what stands in the article, or in no part that is known to hold
-something else.
+extracted is what stands in the article. On pages that mark no article, it is
+what stands in no part known to hold something else.
 """
 
 from __future__ import annotations
@@ -145,7 +145,9 @@ def main_text(pieces: list[Piece], fixed: set[tuple[tuple[str, ...], str]]) -> s
     within = any(below(p.path) is not None and not aside(p.path, True) for p in pieces)
     blocks: dict[int, list[str]] = {}
     for p in pieces:
-        if (below(p.path) is None if within else False) or aside(p.path, within) or (p.path, " ".join(p.text.split())) in fixed:
+        # An article's own words may well be the same on every page, as copies are.
+        outside = below(p.path) is None if within else (p.path, " ".join(p.text.split())) in fixed
+        if outside or aside(p.path, within):
             continue
         blocks.setdefault(p.block, []).append(p.text)
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
