@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.wordhash import in_portions
 from ledgerflow.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -52,6 +53,10 @@ class FactorizationMachine:
             out[filled] += linear + pairs
         return out
 
+    def text_logits(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The same for texts, a portion at a time: the vectors of all their terms would take far more room than they do."""
+        return np.concatenate([np.empty(0), *(self.logits([hashed_terms(t) for t in some]) for some in in_portions(texts))])
+
     def _parts(self, terms: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         v = self.vectors[terms]
         total = np.add.reduceat(v, starts)
@@ -133,8 +138,7 @@ def score_documents(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            logits = sent.value.logits([hashed_terms(t.as_py()) for t in texts])
+            logits = sent.value.text_logits(t.as_py() for t in batch.column("text"))
             scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*others, "toxicity"])
 
@@ -149,7 +153,7 @@ def without_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = np.log(threshold / (1 - threshold))
         for batch in batches:
-            logits = sent.value.logits([hashed_terms(t.as_py()) for t in batch.column("text")])
+            logits = sent.value.text_logits(t.as_py() for t in batch.column("text"))
             yield batch.filter(pa.array(logits < least))
 
     return docs.mapInArrow(run, docs.schema)
