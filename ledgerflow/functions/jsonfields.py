@@ -103,38 +103,39 @@ def string_array(text: Column) -> Column:
 
 
 def object_depth_bound(record: Column) -> Column:
-    """An upper bound on the object nesting depth of a record (object count)."""
-    s = F.schema_of_variant(F.try_parse_json(record))
-    return F.coalesce(
-        (F.length(s) - F.length(F.replace(s, F.lit("OBJECT<"), F.lit("")))) / F.lit(7),
-        F.lit(0)).cast("int")
+    """An upper bound on the object nesting depth of a record: its deepest open braces outside strings."""
+    braces = F.regexp_replace(record, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^{}"]++', "")
+    deepest = F.aggregate(
+        F.split(braces, ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda d, b: F.struct(
+            (d["now"] + F.when(b == "{", 1).when(b == "}", -1).otherwise(0)).alias("now"),
+            F.greatest(d["most"], d["now"] + F.when(b == "{", 1).otherwise(0)).alias("most")),
+        lambda d: d["most"])
+    return F.coalesce(deepest, F.lit(0))
 
 
 def flatten(records: DataFrame, keys: list[str], record_col: str, depth: int) -> DataFrame:
     """Long-form leaves of nested JSON records: one row per record and leaf path.
 
-    Objects are followed level by level up to ``depth`` levels; the path joins
-    keys with dots. A leaf is any non-object value: strings keep their text,
-    numbers and booleans their JSON text, arrays their compact JSON, and a JSON
-    null gives a NULL value. Empty objects yield nothing.
+    Each object is opened in place, one level at a time up to ``depth`` levels, so
+    the records are read once; the path joins keys with dots. A leaf is any
+    non-object value: strings keep their text, numbers and booleans their JSON
+    text, arrays their compact JSON, and a JSON null gives a NULL value. Empty
+    objects yield nothing.
     """
-    frontier = records.select(*keys, F.lit("").alias("_prefix"), F.col(record_col).alias("_text"))
-    leaves = None
-    for _ in range(max(depth, 1)):
-        entries = frontier.select(
-            *keys, "_prefix",
-            F.explode(F.map_entries(record_text_map(F.col("_text")))).alias("_e"),
-            record_type_map(F.col("_text")).alias("_types"),
-        ).select(
-            *keys,
-            F.concat(F.col("_prefix"), F.col("_e.key")).alias("path"),
-            F.col("_e.value").alias("value"),
-            json_type(F.col("_types")[F.col("_e.key")]).alias("_type"),
-        )
-        level_leaves = entries.where(F.col("_type") != "OBJECT").select(
-            *keys, "path", F.when(F.col("_type") != "NULL", F.col("value")).alias("value"))
-        leaves = level_leaves if leaves is None else leaves.unionByName(level_leaves)
-        frontier = entries.where(F.col("_type") == "OBJECT").select(
-            *keys, F.concat(F.col("path"), F.lit(".")).alias("_prefix"),
-            F.col("value").alias("_text"))
-    return leaves
+    def opened(prefix: Column, text: Column) -> Column:
+        """The fields of one object: path, value text and whether it is an object itself."""
+        both = F.map_zip_with(record_text_map(text), record_type_map(text),
+                              lambda _, value, kind: F.struct(value.alias("value"), json_type(kind).alias("type")))
+        return F.transform(F.map_entries(both), lambda e: F.struct(
+            F.concat(prefix, e["key"]).alias("path"),
+            F.when(e["value"]["type"] != "NULL", e["value"]["value"]).alias("value"),
+            (e["value"]["type"] == "OBJECT").alias("is_object")))
+
+    fields = opened(F.lit(""), F.col(record_col))
+    for _ in range(depth - 1):
+        fields = F.flatten(F.transform(fields, lambda e: F.when(
+            e["is_object"], opened(F.concat(e["path"], F.lit(".")), e["value"])).otherwise(F.array(e))))
+    return (records.select(*keys, F.explode(fields).alias("_e"))
+            .where(~F.col("_e.is_object"))
+            .select(*keys, F.col("_e.path").alias("path"), F.col("_e.value").alias("value")))

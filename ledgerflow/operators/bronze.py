@@ -104,20 +104,21 @@ def _first_records(recs: DataFrame, polls: LandedPolls, limit: int) -> DataFrame
 
 
 def inserted_paths(plan: BronzePlan) -> DataFrame:
-    """Distinct (kind, column) of the leaf paths of inserted records."""
+    """Distinct leaf paths of inserted records: kind, dotted path and the column it fills."""
     depth = R.record_depth(plan.inserted)
     leaves = J.flatten(plan.inserted.select("kind", "record"), ["kind"], "record", depth)
-    return leaves.select("kind", F.regexp_replace("path", r"\.", "_").alias("path")).distinct()
+    return leaves.select("kind", "path").distinct().withColumn("column", F.replace("path", F.lit("."), F.lit("_")))
 
 
 def schema_drift(paths: DataFrame, table_columns: dict[str, list[str]]) -> DataFrame:
-    """Paths on one side only: 'new' in records, 'absent' from records."""
+    """What only one side has: a record path without a column ('new'), a column no record fills ('absent')."""
     spark = paths.sparkSession
     cols = spark.createDataFrame(
-        [(k, c) for k, cs in table_columns.items() for c in cs], "kind string, path string")
+        [(k, c) for k, cs in table_columns.items() for c in cs], "kind string, column string")
     checked = paths.where(F.col("kind").isin(list(table_columns)))
-    new = checked.join(cols, ["kind", "path"], "left_anti").withColumn("status", F.lit("new"))
-    absent = cols.join(checked, ["kind", "path"], "left_anti").withColumn("status", F.lit("absent"))
+    new = checked.join(cols, ["kind", "column"], "left_anti").select("kind", "path", F.lit("new").alias("status"))
+    absent = cols.join(checked, ["kind", "column"], "left_anti").select(
+        "kind", F.col("column").alias("path"), F.lit("absent").alias("status"))
     return new.unionByName(absent)
 
 

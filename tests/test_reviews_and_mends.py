@@ -1,3 +1,4 @@
+import json
 import os
 import time
 from collections import defaultdict
@@ -5,9 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce as BF
 from conftest import folder, odd_folder
 from ledgerflow import queries as Q
 from ledgerflow.functions import eventtime, jsonfields
+from ledgerflow.operators.bronze import schema_drift
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import new_run_dir, prepare
 from ledgerflow.sources import tables
@@ -113,3 +116,22 @@ def test_fact_stream_reads_tables_stored_as_folders(spark):
     for name in ("payins", "payouts", "fact_history"):
         tables.read_table(spark, data, name).repartition(2).write.parquet(f"{copy}/{name}.parquet")
     assert Q.streaming_silver_load(spark, copy).count() == Q.silver_load(spark, data).count() > 0
+
+
+def test_flattening_follows_objects_at_any_depth(spark):
+    """Made-up records: braces inside strings, empty objects, arrays of objects, nulls."""
+    prepare(spark)
+    records = ['{"a":1,"b":{"c":{"d":"x{\\"{","e":null},"f":{}},"g":[{"h":1}],"t":true}', '{}', '{"k":{"l":{"m":{"n":"deep"}}}}']
+    rows = spark.createDataFrame(list(enumerate(records)), "i int, record string")
+    depths = [r[0] for r in rows.orderBy("i").select(jsonfields.object_depth_bound(F.col("record"))).collect()]
+    assert depths == [3, 1, 4]
+    got = sorted(tuple(r) for r in jsonfields.flatten(rows, ["i"], "record", max(depths)).collect())
+    assert got == sorted((i, *leaf) for i, r in enumerate(records) for leaf in BF.leaves(json.loads(r)))
+
+
+def test_drift_names_new_fields_by_path_and_absent_ones_by_column(spark):
+    paths = spark.createDataFrame(
+        [("payin", "id", "id"), ("payin", "payer.ref", "payer_ref"), ("payin", "device.os", "device_os"), ("account", "x", "x")],
+        "kind string, path string, column string")
+    got = {tuple(r) for r in schema_drift(paths, {"payin": ["id", "payer_ref", "tags"]}).collect()}
+    assert got == {("payin", "device.os", "new"), ("payin", "tags", "absent")}
