@@ -122,9 +122,11 @@ def schema_drift(paths: DataFrame, table_columns: dict[str, list[str]]) -> DataF
     return new.unionByName(absent)
 
 
-def validate(plan: BronzePlan, table_columns: dict[str, list[str]]) -> dict[str, str]:
+def validate(plan: BronzePlan, table_columns: dict[str, list[str]], require_times: bool = False) -> dict[str, str]:
     """Feeds whose load must fail, with the first reason found (empty when all pass).
 
+    ``require_times`` also fails a feed with a poll whose records carry no usable event time at all.
+
     Each check reduces to at most one row per feed before anything reaches
     the driver, so the result stays as small as the number of feeds.
     """
@@ -140,6 +142,13 @@ def validate(plan: BronzePlan, table_columns: dict[str, list[str]]) -> dict[str,
         .groupBy("feed").agg(F.min(F.struct("poll_id", "page")).alias("at")))
     for row in pages_without_time.collect():
         failed.setdefault(row.feed, f"page {row.at.page} of poll {row.at.poll_id} has no created_on")
+    if require_times:
+        polls_without_time = (
+            plan.records.groupBy(*POLL_KEYS).agg(F.count("created_on").alias("with_time"))
+            .where(F.col("with_time") == 0)
+            .groupBy("feed").agg(F.min("poll_id").alias("poll_id")))
+        for row in polls_without_time.collect():
+            failed.setdefault(row.feed, f"poll {row.poll_id} has no usable event time")
     if table_columns:
         depth = R.record_depth(plan.inserted)
         leaves = J.flatten(plan.inserted.select("feed", "kind", "record"), ["feed", "kind"], "record", depth)

@@ -29,21 +29,23 @@ def _raw_table_columns(wh: Warehouse) -> dict[str, list[str]]:
 
 
 def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
-               on_rows_written: Callable[[int], None] | None = None) -> DataFrame:
+               on_rows_written: Callable[[int], None] | None = None,
+               require_times: bool = False) -> DataFrame:
     """Load landed polls into the raw tables and advance the feed cursors.
 
     Order of commits: raw rows of all feeds go to one new batch folder, then
     one cursor row per feed that moved is saved with the batch number, which
     makes that feed's rows visible. A stop in between leaves the rows
     invisible and the cursors unchanged, so a rerun loads them again once.
-    Feeds that fail validation write nothing; the job then raises.
+    Feeds that fail validation write nothing; the job then raises. With
+    ``require_times``, a poll whose records have no usable event time fails its feed.
     Returns the per-poll report (feed, poll_id, inserted, cursor).
     """
     spark = wh.spark
     batch = wh.next_batch(wh.raw_dir)
     polls = LandedPolls(pages).materialize(f"{wh.root}/staging/batch={batch}")
     plan = B.plan_load(polls, wh.cursor_state(), mode)
-    failed = B.validate(plan, _raw_table_columns(wh))
+    failed = B.validate(plan, _raw_table_columns(wh), require_times)
 
     runs = plan.runs.where(~F.col("feed").isin(list(failed))).select(
         "feed", "poll_id", "start_cursor").checkpoint()

@@ -112,6 +112,17 @@ def test_raw_load_fails_on_page_without_event_time(spark):
     assert wh.appended_cursor_rows().count() == 0
 
 
+def test_raw_load_can_require_usable_event_times(spark):
+    body = '{"data":[%s]}'
+    pages = _pages(spark, [("payin-a", 1, 1, 200, body % (REC % ("a", "N/A"))),
+                           ("payin-b", 2, 1, 200, body % (REC % ("b", "2024-06-30T00:00:00Z")))])
+    assert {r.feed: r.inserted for r in jobs.run_bronze(_warehouse(spark, {}), pages).collect()} == {"payin-a": 0, "payin-b": 1}
+    wh = _warehouse(spark, {})
+    with pytest.raises(Exception, match="payin-a: poll 1 has no usable event time"):
+        jobs.run_bronze(wh, pages, require_times=True)
+    assert {r.source_name for r in wh.appended_cursor_rows().collect()} == {"payin-b"}
+
+
 def test_raw_load_fails_on_unknown_field_and_keeps_other_feeds(spark):
     good = '{"data":[%s]}' % (REC % ("g", "2024-06-30T00:00:00Z"))
     extra = '{"data":[{"id":"e","created_on":"2024-06-30T00:00:00Z","surprise":{"x":1}}]}'
