@@ -49,18 +49,42 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_CHARACTERS).withColumn("id", F.xxhash64("line"))
 
 
+def _odd_parts(parts: Column) -> Column:
+    """64 bits, each set if an odd number of the parts hash to it: a part more or less turns over one bit."""
+    def turned(bits: Column, part: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(part), F.lit(64)).cast("int")))
+    return F.aggregate(parts, F.lit(0).cast("long"), turned)
+
+
 def _close_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """Pairs of distinct lines that few edits turn into one another."""
-    def exploded(name: str, *prefixes: str) -> DataFrame:
-        return distinct.select(F.explode(F.array(*[c for c in distinct.columns if c.startswith(prefixes)])).alias("key"), F.col("id").alias(name))
-
-    listed, sought = exploded("a", "listed_"), exploded("b", "listed_", "more_")
-    pairs = staged(listed.join(sought, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                   "line-pairs")
-    ids = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
+    """Pairs of distinct lines that few edits turn into one another.
+
+    Keys that only one line has, as most are, are sorted out first, without any
+    texts. The join then compares texts in place, so that lines which share a
+    segment and little else are never written down as pairs.
+    """
+    listed = [c for c in distinct.columns if c.startswith("listed_")]
+    more = [c for c in distinct.columns if c.startswith("more_")]
+    keys = distinct.select("id", F.posexplode(F.array(*listed, *more)).alias("place", "key")).select(
+        "key", "id", (F.col("place") < len(listed)).alias("listed"))
+    shared = staged(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("listed").alias("listed"))
+                    .where("listed and least <> most").select("key"), "shared-keys")
+    sharing = staged(keys.join(sent_if_small(shared), "key", "left_semi"), "key-lines")
+    ids = staged(sharing.select("id").distinct(), "line-ids")
     texts = staged(_lines(docs).join(sent_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
-    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+    letters = F.split("line", "")
+    pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.size(letters)), lambda x, y: F.concat(x, F.coalesce(y, F.lit(""))))
+    texts = texts.withColumns({"length": F.length("line"), "letters": _odd_parts(letters), "pairs": _odd_parts(pairs)})
+    with_text = staged(sharing.join(texts, "id"), "key-texts")
+    a, b = with_text.where("listed").alias("a"), with_text.alias("b")
+
+    def turned(column: str) -> Column:
+        return F.bit_count(F.col(f"a.{column}").bitwiseXOR(F.col(f"b.{column}")))
+
+    # An edit takes away and adds one letter and two pairs of neighbours at most. Lines of one length find each other both ways.
+    close = (((F.col("a.id") < F.col("b.id")) | (F.col("a.length") < F.col("b.length"))) & (turned("letters") <= 2 * edits)
+             & (turned("pairs") <= 4 * edits) & (F.levenshtein("a.line", "b.line", edits) >= 0))
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def deduplicate_lines(docs: DataFrame, edits: int = EDITS, drop_emptied: bool = False) -> DataFrame:

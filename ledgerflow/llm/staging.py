@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from ledgerflow.session import new_run_dir
 
 
+#: Spark's setting to delete a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared folder of ``spark.checkpoint.dir`` and read it back.
 
@@ -19,7 +23,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
