@@ -126,6 +126,24 @@ def feed_freshness(polls: LandedPolls, cursors: DataFrame) -> DataFrame:
     )
 
 
+def feed_poll_health(plan, raw_tables: dict[str, DataFrame]) -> DataFrame:
+    """Per feed, over all its landed polls: failures, retries and records that no load keeps.
+
+    A late record counts only when no raw table and no record that these runs
+    insert has its id, so a transaction that another poll delivered is not lost.
+    """
+    polls = plan.polls.cutoff.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("ok")).alias("failed_polls"))
+    retried = plan.polls.finals.groupBy("feed").agg(F.count_if(F.col("attempts") > 1).alias("retried_pages"))
+    no_time = dropped_time_rows(plan.polls.records()).groupBy("feed").agg(F.sum("records").alias("no_time_records"))
+    inserted = plan.inserted.where(F.col("id").isNotNull()).select("kind", "id").distinct()
+    late = (late_row_losses(plan, raw_tables).where(F.col("created_on") > eventtime.epoch())
+            .join(inserted, ["kind", "id"], "left_anti")
+            .groupBy("feed").agg(F.count(F.lit(1)).alias("late_records")))
+    return (polls.join(retried, "feed", "left").join(no_time, "feed", "left").join(late, "feed", "left")
+            .na.fill(0).select("feed", "polls", "failed_polls", "retried_pages", "no_time_records", "late_records"))
+
+
 def late_row_losses(plan, raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Records with valid times at or before their run's cursor that no raw table holds."""
     recs = plan.records.join(plan.runs.select(*POLL_KEYS, "start_cursor"), POLL_KEYS)

@@ -280,6 +280,15 @@ def late_row_losses(spark: SparkSession, folder: str) -> DataFrame:
                                     for k in ("payin", "payout", "merchant")})
 
 
+def feed_poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed polls, retried pages and lost records of each feed, the polls around an outage included."""
+    wh = warehouse(spark, folder, "poll-health")
+    pages = tables.feed_pages(spark, folder).unionByName(tables.read_table(spark, folder, "outage_pages"))
+    polls = LandedPolls(pages).materialize(f"{wh.root}/staging")
+    return M.feed_poll_health(B.plan_load(polls, wh.cursor_state()),
+                              {k: wh.base[schemas.RAW_TABLE_OF_KIND[k]] for k in ("payin", "payout", "merchant")})
+
+
 class StopBeforeCursorSave(RuntimeError):
     """Raised on purpose between the raw write and the cursor save."""
 

@@ -2,6 +2,7 @@ import json
 import os
 import time
 from collections import defaultdict
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ import bruteforce as BF
 from conftest import folder, odd_folder
 from ledgerflow import queries as Q
 from ledgerflow.functions import eventtime, jsonfields
-from ledgerflow.operators.bronze import schema_drift
+from ledgerflow.operators.bronze import plan_load, schema_drift
+from ledgerflow.operators.monitoring import dropped_time_rows, feed_poll_health
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import new_run_dir, prepare
 from ledgerflow.sources import tables
+from ledgerflow.sources.landed import LandedPolls
 from ledgerflow.streaming import rounds as ST
 
 FOLDERS = [folder("sf0.001")] + ([odd_folder()] if odd_folder() else [])
@@ -135,3 +138,39 @@ def test_drift_names_new_fields_by_path_and_absent_ones_by_column(spark):
         "kind string, path string, column string")
     got = {tuple(r) for r in schema_drift(paths, {"payin": ["id", "payer_ref", "tags"]}).collect()}
     assert got == {("payin", "device.os", "new"), ("payin", "tags", "absent")}
+
+
+@pytest.mark.parametrize("data", FOLDERS)
+def test_poll_health_matches_the_page_and_record_views(spark, data):
+    prepare(spark)
+    pages = tables.feed_pages(spark, data).unionByName(tables.read_table(spark, data, "outage_pages"))
+    polls = LandedPolls(pages)
+    got = {r.feed: r for r in Q.feed_poll_health(spark, data).collect()}
+    cutoff, dropped = defaultdict(list), defaultdict(int)
+    for r in polls.cutoff.collect():
+        cutoff[r.feed].append(r.ok)
+    for r in dropped_time_rows(polls.records()).collect():
+        dropped[r.feed] += r.records
+    attempts = defaultdict(int)
+    for r in pages.select("feed", "poll_id", "page").collect():
+        attempts[tuple(r)] += 1
+    assert {f: (len(oks), oks.count(False), dropped[f]) for f, oks in cutoff.items()} == {
+        f: (r.polls, r.failed_polls, r.no_time_records) for f, r in got.items()}
+    assert sum(n > 1 for n in attempts.values()) == sum(r.retried_pages for r in got.values())
+
+
+def test_poll_health_counts_late_records_that_nothing_holds(spark):
+    """Made-up polls: the second serves one late record that is known, one that isn't and one without id."""
+    prepare(spark)
+
+    def body(*records):
+        return json.dumps({"data": [{"id": i, "created_on": f"2024-06-{day:02}T00:00:00Z"} for i, day in records]})
+
+    at = datetime(2024, 6, 30, tzinfo=timezone.utc)
+    pages = spark.createDataFrame(
+        [(1, "payin-x", "payin", 1, 1, at, 200, body(("new", 20))), (2, "payin-x", "payin", 2, 1, at, 200, None),
+         (3, "payin-x", "payin", 3, 1, at, 200, body(("new", 3), ("held", 4), ("lost", 5), (None, 6)))],
+        "fetch_id bigint, feed string, kind string, poll_id bigint, page int, fetched_at timestamp, http_status int, body string")
+    state = spark.createDataFrame([("payin-x", datetime(2024, 6, 10, tzinfo=timezone.utc))], "source_name string, last_processed_ts timestamp")
+    health = feed_poll_health(plan_load(LandedPolls(pages), state), {"payin": spark.createDataFrame([("held",)], "id string")})
+    assert [tuple(r) for r in health.collect()] == [("payin-x", 3, 1, 0, 0, 2)]
