@@ -1,12 +1,12 @@
 """The main text of web pages, found with the template that a site's pages share.
 
 Every tag of a page, with the tags around it, and every piece of text is a
-token. Tokens that occur equally often on each page of a site form a class. A
-class whose tokens keep one order on all pages belongs to the site's template,
-and classes nest: those that occur once a page hold the repeated ones, such as
-menu entries. What the template does not fix are slots. Of these, the text
-extracted is what stands in the article. On pages that mark no article, it is
-what stands in no part known to hold something else.
+token. Tokens that each page of a site has equally often, in one order, are the
+frame of the site's template. Between them are slots. Classes of a tag and its
+texts that repeat together, as often as a page needs, nest in these. What the
+template does not fix is the page's own text. Of this, the text extracted is
+what stands in the article. On pages that mark no article, it is what stands in
+no part known to hold something else.
 """
 
 from __future__ import annotations
@@ -54,15 +54,22 @@ class Piece:
     path: tuple[str, ...]
     block: int
     text: str
+    at: int
 
 
-def parse(source: str) -> tuple[list[Piece], list[tuple[str, ...]]]:
-    """A page's texts, and the path of every start tag, both in page order."""
+#: A page's texts, and the place and path of every start tag, both in page order.
+Page = tuple[list[Piece], list[tuple[int, tuple[str, ...]]]]
+#: A text with its path, or None with the path of a tag.
+Token = tuple[tuple[str, ...], str | None]
+
+
+def parse(source: str) -> Page:
+    """The texts and start tags of a page, with places counted over both."""
     pieces, tags, open_, block, at = [], [], [], 0, 0
 
     def text(part: str) -> None:
         if part and not part.isspace():
-            pieces.append(Piece(tuple(open_), block, html.unescape(part)))
+            pieces.append(Piece(tuple(open_), block, html.unescape(part), len(pieces) + len(tags)))
         elif part and pieces and pieces[-1].block == block:
             pieces[-1].text += " "
 
@@ -91,66 +98,122 @@ def parse(source: str) -> tuple[list[Piece], list[tuple[str, ...]]]:
                 del open_[i:]
             elif kinds[i] in _SCOPES:
                 break
-        tags.append((*open_, ".".join([name, *names])))
+        tags.append((len(pieces) + len(tags), (*open_, ".".join([name, *names]))))
         if name in _RAW:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in _VOID and not m[3].rstrip().endswith("/"):
-            open_.append(tags[-1][-1])
+            open_.append(tags[-1][1][-1])
     return pieces, tags
 
 
-def template_texts(pages: list[tuple[list[Piece], list[tuple[str, ...]]]]) -> set[tuple[tuple[str, ...], str]]:
-    """Texts that belong to the template of these pages of one site, with their paths."""
-    distinct = list({tuple(p.text for p in pieces): (pieces, tags) for pieces, tags in pages}.values())
-    if len(distinct) < LEAST_PAGES:
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(e.split(".")[0] in ("article", "main") and _ASIDE_NAMES.isdisjoint(e.split(".")) for e in path)
+
+
+def _aside(path: tuple[str, ...], inside: bool) -> bool:
+    """Whether a path leads through a part that holds something else than the article."""
+    for element in path:
+        tag, *names = element.split(".")
+        if tag in ("body", "html", "article", "main"):
+            continue
+        if tag in _ASIDE_TAGS and not (inside and tag == "header") or not _ASIDE_NAMES.isdisjoint(names):
+            return True
+    return False
+
+
+def marks_article(page: Page) -> bool:
+    """Whether an element of the page says where its article is."""
+    return any(_in_article(p.path) and not _aside(p.path, True) for p in page[0])
+
+
+def _token(piece: Piece) -> Token:
+    return piece.path, " ".join(piece.text.split())
+
+
+def _differing(pages: list[Page], marked: bool) -> list[Page]:
+    """Pages that are no copies of one another.
+
+    Articles that share over half of their text are copies with changes: what
+    they have in common is the article's, and says nothing about the site.
+    """
+    chosen: list[tuple[Page, set[str], int]] = []
+    for page in pages:
+        own = {p.text for p in page[0] if not marked or _in_article(p.path) and not _aside(p.path, True)}
+        size = sum(map(len, own))
+        if own and not any(2 * sum(map(len, own & other)) > min(size, n) if marked else own == other for _, other, n in chosen):
+            chosen.append((page, own, size))
+    return [page for page, _, _ in chosen]
+
+
+def _longest_order(places: np.ndarray) -> np.ndarray:
+    """The most columns that grow from one to the next in every row."""
+    by_first = np.argsort(places[0], kind="stable")
+    places = places[:, by_first]
+    if (np.diff(places) > 0).all():
+        return by_first
+    length, before = np.ones(places.shape[1], int), np.full(places.shape[1], -1)
+    for k in range(1, len(length)):
+        fits = np.flatnonzero((places[:, :k] < places[:, k:k + 1]).all(0))
+        if len(fits):
+            before[k] = fits[np.argmax(length[fits])]
+            length[k] = length[before[k]] + 1
+    chain = [int(np.argmax(length))]
+    while before[chain[-1]] >= 0:
+        chain.append(int(before[chain[-1]]))
+    return by_first[chain[::-1]]
+
+
+def template_texts(pages: list[Page], marked: bool) -> set[Token]:
+    """Texts that belong to the template of these pages of one site, with their paths.
+
+    ``marked`` says whether the pages mark their articles.
+    """
+    pages = _differing(pages, marked)
+    if len(pages) < LEAST_PAGES:
+        return set()
+    common: dict[Token, list[list[int]]] = {}
+    for i, (pieces, tags) in enumerate(pages):
+        here: dict[Token, list[int]] = defaultdict(list)
+        for at, path in tags:
+            here[path, None].append(at)
+        for p in pieces:
+            here[_token(p)].append(p.at)
+        common = {t: [*common[t], here[t]] for t in common if t in here} if i else {t: [at] for t, at in here.items()}
+
+    steady = [t for t, places in common.items() if len(set(map(len, places))) == 1]
+    frame = [(t, [at[n] for at in common[t]]) for t in steady for n in range(len(common[t][0]))]
+    if not frame:
         return set()
-    seen: dict[object, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for i, (pieces, tags) in enumerate(distinct):
-        for k, path in enumerate(tags):
-            seen[path][i].append(k)
-        for k, p in enumerate(pieces):
-            seen[(p.path, " ".join(p.text.split()))][i].append(k)
-    classes: dict[tuple, list[object]] = defaultdict(list)
-    for token, places in seen.items():
-        if len(places) == len(distinct):
-            classes[tuple(len(places[i]) for i in range(len(distinct)))].append(token)
-    fixed = set()
-    for tokens in classes.values():
-        texts = [t for t in tokens if len(t) == 2 and isinstance(t[0], tuple)]
-        orders = [np.argsort([seen[t][i][0] for t in texts], kind="stable").tolist() for i in range(len(distinct))]
-        if texts and all(o == orders[0] for o in orders):
-            fixed.update(texts)
+    places = np.array([at for _, at in frame]).T
+    order = _longest_order(places)
+    moved = {frame[k][0] for k in set(range(len(frame))).difference(order.tolist())}
+    fixed = {t for t in steady if t[1] is not None and t not in moved}
+    # A repeated text belongs to the template if a tag always comes with it, each time in one slot of the frame.
+    for (path, text), at in common.items():
+        tag = common.get((path, None))
+        if text is None or tag is None or (path, text) in steady or list(map(len, at)) != list(map(len, tag)):
+            continue
+        if all(_nests(np.array(a), np.array(b), row) for a, b, row in zip(tag, at, places[:, order])):
+            fixed.add((path, text))
     return fixed
 
 
-def main_text(pieces: list[Piece], fixed: set[tuple[tuple[str, ...], str]]) -> str:
-    """The article's blocks, one a line."""
-    def aside(path: tuple[str, ...], inside: bool) -> bool:
-        for element in path:
-            tag, *names = element.split(".")
-            if tag in ("body", "html", "article", "main"):
-                continue
-            if tag in _ASIDE_TAGS and not (inside and tag == "header") or not _ASIDE_NAMES.isdisjoint(names):
-                return True
-        return False
-
-    def below(path: tuple[str, ...]) -> tuple[str, ...] | None:
-        """The path from the article down."""
-        for i, element in enumerate(path):
-            if element.split(".")[0] in ("article", "main") and _ASIDE_NAMES.isdisjoint(element.split(".")):
-                return path[i:]
-        return None
-
-    within = any(below(p.path) is not None and not aside(p.path, True) for p in pieces)
-    blocks: dict[int, list[str]] = {}
-    for p in pieces:
-        # An article's own words may well be the same on every page, as copies are.
-        outside = below(p.path) is None if within else (p.path, " ".join(p.text.split())) in fixed
-        if outside or aside(p.path, within):
-            continue
-        blocks.setdefault(p.block, []).append(p.text)
-    return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
+def _nests(starts: np.ndarray, ends: np.ndarray, frame: np.ndarray) -> bool:
+    """Whether starts and ends take turns, with nothing of the frame between a start and its end."""
+    return bool((starts < ends).all() and (ends[:-1] < starts[1:]).all()
+                and (np.searchsorted(frame, starts) == np.searchsorted(frame, ends)).all())
+
+
+def main_text(page: Page, fixed: set[Token], marked: bool) -> str:
+    """The article's blocks, one a line, without those that the template fixes."""
+    blocks: dict[int, list[Piece]] = defaultdict(list)
+    for p in page[0]:
+        if (_in_article(p.path) or not marked) and not _aside(p.path, marked):
+            blocks[p.block].append(p)
+    # Fixed words beside a page's own are part of its sentences.
+    own = (b for b in blocks.values() if not all(_token(p) in fixed for p in b))
+    return "\n".join(filter(None, (" ".join("".join(p.text for p in b).split()) for b in own)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -162,13 +225,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     own = pages.select("page_id", "url", "html", host.alias("host"))
-    sizes = own.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("parts"))
-    dealt = own.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
+    # Only hosts with more pages than that are sent to all tasks, so that no host's pages meet in one.
+    large = own.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("parts")).where("parts > 1")
+    dealt = own.join(F.broadcast(large), "host", "left").withColumn(
+        "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))
 
     def extract(group: pa.Table) -> pa.Table:
         parsed = [parse(h or "") for h in group.column("html").to_pylist()]
-        fixed = template_texts(parsed)
-        texts = pa.array([main_text(pieces, fixed) for pieces, _ in parsed], pa.string())
+        marked = [marks_article(p) for p in parsed]
+        fixed = {kind: template_texts([p for p, m in zip(parsed, marked) if m == kind], kind) for kind in set(marked)}
+        texts = pa.array([main_text(p, fixed[m], m) for p, m in zip(parsed, marked)], pa.string())
         return pa.table([group.column("page_id"), group.column("url"), texts], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

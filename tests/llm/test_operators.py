@@ -160,6 +160,17 @@ def test_main_text(spark):
     assert got == Counter([*want, *((20 + i, f"Story {i}") for i in range(8)), (8, ""), (9, ""), (10, "a < b c"), (10, "a < b c")])
 
 
+def test_template_text_inside_articles_goes(spark):
+    def page(i):
+        sections = "".join(f"<p>{prose(20, 700 + 10 * i + k)}</p><div class=up>Back to top</div>" for k in range(1 + i % 3))
+        return f"<body><article><h1>{prose(3, 600 + i)}</h1>{sections}<p>Tell <b>your friends</b></p><p>Seen by <i>{i}</i></p></article></body>"
+
+    rows = [(i, "http://c.example/%d" % i, page(i)) for i in range(9)] + [(9, "http://c.example/none", "")]
+    got = {r.page_id: r.text for r in webpages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {9: ""} | {i: "\n".join([prose(3, 600 + i), *(prose(20, 700 + 10 * i + k) for k in range(1 + i % 3)), f"Seen by {i}"])
+                            for i in range(9)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(6, 15)] + [(1, 1)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
