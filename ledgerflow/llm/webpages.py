@@ -14,7 +14,9 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,10 @@ _ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb
                          "sponsored subscribe toolbar widget".split())
 
 
+#: Elements that hold a text's own words, whatever they are called.
+_TEXT_TAGS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6".split())
+
+
 @dataclass
 class Piece:
     """Text directly inside one place of a page."""
@@ -107,21 +113,59 @@ def parse(source: str) -> Page:
     return pieces, tags
 
 
+def _is_article(element: str) -> bool:
+    tag, *names = element.split(".")
+    return tag in ("article", "main") and _ASIDE_NAMES.isdisjoint(names)
+
+
+@lru_cache(10_000)
 def _in_article(path: tuple[str, ...]) -> bool:
-    return any(e.split(".")[0] in ("article", "main") and _ASIDE_NAMES.isdisjoint(e.split(".")) for e in path)
+    return any(map(_is_article, path))
 
 
-def _aside(path: tuple[str, ...], inside: bool) -> bool:
-    """Whether a path leads through a part that holds something else than the article."""
+@lru_cache(10_000)
+def _aside(path: tuple[str, ...], marked: bool) -> bool:
+    """Whether a path leads through a part that holds something else than the article.
+
+    Inside an article, only tags say so. ``named_parts`` has what names say there.
+    """
+    inside = False
     for element in path:
         tag, *names = element.split(".")
+        inside = inside or _is_article(element)
         if tag in ("body", "html", "article", "main"):
             continue
-        if tag in _ASIDE_TAGS and not (inside and tag == "header") or not _ASIDE_NAMES.isdisjoint(names):
+        if tag in _ASIDE_TAGS and not (marked and tag == "header") or not inside and not _ASIDE_NAMES.isdisjoint(names):
             return True
     return False
 
 
+@lru_cache(10_000)
+def named_parts(path: tuple[str, ...]) -> tuple[tuple[str, ...], ...]:
+    """The containers on a path, from the article down, whose names say that they hold something else."""
+    start = next((i for i, e in enumerate(path) if _is_article(e)), len(path))
+    return tuple(path[:i + 1] for i in range(start + 1, len(path)) if path[i].split(".")[0] not in _TEXT_TAGS
+                 and not _ASIDE_NAMES.isdisjoint(set(path[i].split(".")[1:]) - {"header"}))
+
+
+def other_parts(pieces: Iterable[Piece], fixed: set[Token]) -> set[tuple[str, ...]]:
+    """Named containers inside an article that do hold something else.
+
+    A name alone may be chance, as a section on related work shows. Text that the
+    site's template puts there confirms it, or that there is nothing but links.
+    """
+    held: dict[tuple[str, ...], list[Piece]] = defaultdict(list)
+    for p in pieces:
+        for part in named_parts(p.path):
+            held[part].append(p)
+
+    def under(p: Piece, *tags: str) -> bool:
+        return any(e.split(".")[0] in tags for e in p.path)
+
+    return {part for part, texts in held.items() if not any(under(p, "h1") for p in texts)
+            and (any(_token(p) in fixed for p in texts) or all(under(p, "a") for p in texts))}
+
+
 def marks_article(page: Page) -> bool:
     """Whether an element of the page says where its article is."""
     return any(_in_article(p.path) and not _aside(p.path, True) for p in page[0])
@@ -208,8 +252,9 @@ def _nests(starts: np.ndarray, ends: np.ndarray, frame: np.ndarray) -> bool:
 def main_text(page: Page, fixed: set[Token], marked: bool) -> str:
     """The article's blocks, one a line, without those that the template fixes."""
     blocks: dict[int, list[Piece]] = defaultdict(list)
+    others = other_parts(page[0], fixed)
     for p in page[0]:
-        if (_in_article(p.path) or not marked) and not _aside(p.path, marked):
+        if (_in_article(p.path) or not marked) and not _aside(p.path, marked) and others.isdisjoint(named_parts(p.path)):
             blocks[p.block].append(p)
     # Fixed words beside a page's own are part of its sentences.
     own = (b for b in blocks.values() if not all(_token(p) in fixed for p in b))

@@ -171,6 +171,19 @@ def test_template_text_inside_articles_goes(spark):
                             for i in range(9)}
 
 
+def test_names_inside_articles_need_a_second_sign():
+    def texts(*sources):
+        pages = [webpages.parse(s) for s in sources]
+        fixed = webpages.template_texts(pages, True)
+        return [webpages.main_text(p, fixed, webpages.marks_article(p)) for p in pages]
+
+    article = ("<article><div class=post-header><h1>Head</h1></div><h2 id=related-work>Related work</h2><p id=search>Text</p>"
+               "<section id=search><p>How to search</p></section><div class=share><a>Send</a></div></article>")
+    assert texts(article) == ["Head\nRelated work\nText\nHow to search"]
+    assert texts(*(f"<article><p>{prose(20, 800 + i)}</p><div class=comments><h3>Comments</h3><p>{prose(3, 820 + i)}</p></div></article>"
+                   for i in range(8))) == [prose(20, 800 + i) for i in range(8)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(6, 15)] + [(1, 1)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
