@@ -1,9 +1,12 @@
 """Removing lines that repeat across documents, exactly or with a few edits.
 
-Two lines at most two edits apart share at least one of three segments, moved
-by no more than two places. Each distinct line is listed under its segments,
-and looked up under the pieces of itself that such a segment of a line as long
-or shorter can be. An edit distance that only follows a narrow band decides.
+Lines are compared letter by letter and, so that a replaced word counts once,
+also word by word. How many edits are allowed grows with the length. Two lines
+at most ``k`` edits apart share at least one of ``k + 1`` segments, moved by no
+more places than there are segments on its nearer side. Each distinct line is
+listed under its segments, and looked up under the pieces of itself that such a
+segment of another line can be. An edit distance that only follows a narrow band
+decides.
 """
 
 from __future__ import annotations
@@ -15,38 +18,63 @@ from ledgerflow.llm.components import components
 from ledgerflow.llm.staging import sent_if_small, staged
 from ledgerflow.sources.tables import read_table
 
-EDITS = 2
 LEAST_CHARACTERS = 16
-LEAST_FOR_EDITS = 32
+#: Lengths from which a line may differ by so many letters, and by so many words.
+LETTER_EDITS = {32: 2}
+WORD_EDITS = {16: 2, 32: 3, 64: 5, 128: 8}
+#: Texts of this length and more are one class.
+LARGEST_CLASS = 2048
+#: Code points that stand for words, all written with four hexadecimal digits.
+WORD_SIGNS = range(0x1000, 0xD800)
 
 
-def _cuts(length: Column, edits: int) -> list[Column]:
-    """Where the segments of a line of this length start, and its end."""
-    return [F.floor(length * i / (edits + 1)).cast("int") for i in range(edits + 2)]
+def _edits(length: Column, allowed: dict[int, int]) -> Column:
+    """How many edits a length allows, 0 below the least one."""
+    return F.coalesce(*[F.when(length >= least, k) for least, k in sorted(allowed.items(), reverse=True)], F.lit(0))
 
 
-def segment_keys(line: Column, length: Column, edits: int = EDITS) -> tuple[list[Column], list[Column]]:
-    """Hashes a line is listed under, and more that it is looked up under.
+def _places(least: int, edits: int) -> list[str]:
+    """Where texts from a length on have their segments, and where else another text can have the same.
 
-    ``shorter`` is by how much the other line is shorter, and a piece is moved by
-    ``shift``. A segment that follows ``i`` others can have moved by ``i`` edits
-    at most, and what remains after it must make up for the rest.
+    The later half is counted from the end, so that texts of any length agree.
     """
-    listed, more = [], []
-    for shorter in range(edits + 1):
-        cuts = _cuts(length - shorter, edits)
-        for i in range(edits + 1):
-            after = edits - i
-            for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                piece = F.substring(line, cuts[i] + 1 + shift, cuts[i + 1] - cuts[i])
-                (more if shorter or shift else listed).append(F.xxhash64(length - shorter, F.lit(i), piece))
-    return listed, more
+    size, places = least // (edits + 1), []
+    for i in range(edits + 1):
+        after = edits - i
+        for shift in range(-min(i, after), min(i, after) + 1):
+            at = 1 + i * size + shift if i <= after else shift - (after + 1) * size
+            places.append(f"named_struct('at', {at}, 'size', {size}, 'segment', {least * 100 + i}, 'listed', {shift == 0})")
+    return places
+
+
+def segment_keys(text: Column, length: Column, allowed: dict[int, int]) -> Column:
+    """Hashes that a text is looked up under, and whether it is also listed under them.
+
+    Each length class, from a power of two to the next, has segments of one size.
+    Texts just above a class also count to it, as edits can lead there.
+    """
+    places, below, edits, least = F.lit(None), [], 0, min(allowed)
+    while least <= LARGEST_CLASS:
+        before, edits = edits, allowed.get(least, edits)
+        own = _places(least, edits)
+        places = (F.when(length >= least + before, F.expr(f"array({','.join(own)})"))
+                  .when(length >= least, F.expr(f"array({','.join(own + below)})")).otherwise(places))
+        below, least = own, 2 * least
+    found = F.transform(places, lambda p: F.struct(F.xxhash64(p["segment"], F.substring(text, p["at"], p["size"])).alias("key"), p["listed"].alias("listed")))
+    return F.coalesce(found, F.expr("cast(array() as array<struct<key: bigint, listed: boolean>>)"))
+
+
+def _words(words: Column) -> Column:
+    """The words of a line with one sign for each."""
+    def sign(word: Column) -> Column:
+        return F.hex(F.pmod(F.xxhash64(word), F.lit(len(WORD_SIGNS))) + WORD_SIGNS.start)
+    return F.decode(F.unhex(F.array_join(F.transform(words, sign), "")), "UTF-16BE")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The distinct lines of each document that are long enough to compare."""
     rows = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    return rows.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_CHARACTERS).withColumn("id", F.xxhash64("line"))
+    return rows.where(F.length("line") >= LEAST_CHARACTERS).withColumn("id", F.xxhash64("line"))
 
 
 def _odd_parts(parts: Column) -> Column:
@@ -56,58 +84,63 @@ def _odd_parts(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0).cast("long"), turned)
 
 
-def _close_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def _close_lines(docs: DataFrame) -> DataFrame:
     """Pairs of distinct lines that few edits turn into one another.
 
     Keys that only one line has, as most are, are sorted out first, without any
     texts. The join then compares texts in place, so that lines which share a
     segment and little else are never written down as pairs.
     """
-    listed = [c for c in distinct.columns if c.startswith("listed_")]
-    more = [c for c in distinct.columns if c.startswith("more_")]
-    keys = distinct.select("id", F.posexplode(F.array(*listed, *more)).alias("place", "key")).select(
-        "key", "id", (F.col("place") < len(listed)).alias("listed"))
+    lines = _lines(docs).where(F.length("line") >= min(LETTER_EDITS)).select("id", "line", F.length("line").alias("length"), F.split("line", " ").alias("split"))
+    lines = lines.select("id", "line", "length", F.size("split").alias("n_words"), _words(F.col("split")).alias("words"))
+    found = F.concat(segment_keys(F.col("line"), F.col("length"), LETTER_EDITS), segment_keys(F.col("words"), F.col("n_words"), WORD_EDITS))
+    keys = lines.select("id", F.explode(found).alias("k")).select("id", "k.key", "k.listed")
     shared = staged(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("listed").alias("listed"))
                     .where("listed and least <> most").select("key"), "shared-keys")
-    sharing = staged(keys.join(sent_if_small(shared), "key", "left_semi"), "key-lines")
+    sharing = staged(keys.join(sent_if_small(shared), "key", "left_semi").distinct(), "key-lines")
     ids = staged(sharing.select("id").distinct(), "line-ids")
     texts = staged(_lines(docs).join(sent_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
-    letters = F.split("line", "")
-    pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.size(letters)), lambda x, y: F.concat(x, F.coalesce(y, F.lit(""))))
-    texts = texts.withColumns({"length": F.length("line"), "letters": _odd_parts(letters), "pairs": _odd_parts(pairs)})
+    texts = texts.withColumn("words", _words(F.split("line", " ")))
+    for column, allowed in (("line", LETTER_EDITS), ("words", WORD_EDITS)):
+        letters = F.split(column, "")
+        pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.size(letters)), lambda x, y: F.concat(x, F.coalesce(y, F.lit(""))))
+        length = F.length(column)
+        texts = texts.withColumns({f"{column}_length": length, f"{column}_edits": _edits(length, allowed),
+                                   f"{column}_letters": _odd_parts(letters), f"{column}_pairs": _odd_parts(pairs)})
     with_text = staged(sharing.join(texts, "id"), "key-texts")
     a, b = with_text.where("listed").alias("a"), with_text.alias("b")
 
-    def turned(column: str) -> Column:
-        return F.bit_count(F.col(f"a.{column}").bitwiseXOR(F.col(f"b.{column}")))
+    def close(column: str) -> Column:
+        def turned(part: str) -> Column:
+            return F.bit_count(F.col(f"a.{column}_{part}").bitwiseXOR(F.col(f"b.{column}_{part}")))
+
+        # An edit takes away and adds one letter and two pairs of neighbours at most.
+        edits = F.least(f"a.{column}_edits", f"b.{column}_edits")
+        return ((edits > 0) & (F.abs(F.col(f"a.{column}_length") - F.col(f"b.{column}_length")) <= edits)
+                & (turned("letters") <= 2 * edits) & (turned("pairs") <= 4 * edits)
+                & (F.call_function("levenshtein", F.col(f"a.{column}"), F.col(f"b.{column}"), edits) >= 0))
 
-    # An edit takes away and adds one letter and two pairs of neighbours at most. Lines of one length find each other both ways.
-    close = (((F.col("a.id") < F.col("b.id")) | (F.col("a.length") < F.col("b.length"))) & (turned("letters") <= 2 * edits)
-             & (turned("pairs") <= 4 * edits) & (F.levenshtein("a.line", "b.line", edits) >= 0))
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    # Any two lines find each other both ways.
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (close("line") | close("words"))).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
-def deduplicate_lines(docs: DataFrame, edits: int = EDITS, drop_emptied: bool = False) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """All columns of ``docs``, with repeated lines taken out of ``text``.
 
-    Of lines that are equal, or linked by at most ``edits`` edits each, the one
-    in the document with the smallest doc_id stays, once. Lines of fewer than 16
-    characters always stay, and those of fewer than 32 are only compared for
-    equality. ``n_chars``, where there is such a column, follows the text. A null
-    text stays null. Rows that share a doc_id keep the same lines, and rows
-    without one lose only lines that they repeat themselves. ``drop_emptied``
-    leaves out documents that had text and have none left.
+    Of lines that are equal, or linked by a few edits each, the one in the
+    document with the smallest doc_id stays, once. ``LETTER_EDITS`` and
+    ``WORD_EDITS`` say how many edits, by the length of the shorter line; still
+    shorter lines are only compared for equality. Lines of fewer than 16 characters always stay.
+    ``n_chars``, where there is such a column, follows the text. A null text
+    stays null. Rows that share a doc_id keep the same lines, and rows without
+    one lose only lines that they repeat themselves. ``drop_emptied`` leaves out
+    documents that had text and have none left.
     """
     own = docs.select("doc_id", "text").where("doc_id is not null")
     lines = _lines(own)
-    listed, more = segment_keys(F.col("line"), F.col("length"), edits)
-    keys = {f"listed_{i}": k for i, k in enumerate(listed)} | {f"more_{i}": k for i, k in enumerate(more)}
-    long_enough = F.col("length") >= LEAST_FOR_EDITS
-    # Equal lines have equal keys, so any aggregate of them will do; this one needs no sorting.
-    distinct = staged(lines.select("id", "doc_id", "length", *[F.when(long_enough, k).alias(c) for c, k in keys.items()])
-                      .groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                         *[F.max(c).alias(c) for c in keys]), "distinct-lines")
-    close = components(_close_lines(own, distinct.where("listed_0 is not null"), edits)).toDF("id", "group")
+    distinct = staged(lines.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "distinct-lines")
+    close = components(_close_lines(own)).toDF("id", "group")
     firsts = close.join(distinct.select("id", "first"), "id")
     stays = firsts.groupBy("group").agg(F.min(F.struct("first", "id")).alias("stays"))
     near = firsts.join(stays, "group").select("id", (F.col("id") == F.col("stays.id")).alias("stays"))
@@ -120,8 +153,7 @@ def deduplicate_lines(docs: DataFrame, edits: int = EDITS, drop_emptied: bool =
     marked = F.transform(F.split("text", "\n"), lambda l, i: F.when(F.length(l) < LEAST_CHARACTERS, F.concat(i.cast("string"), F.lit("\n"), l))
                          .otherwise(F.concat(F.lit("\n"), l)))
     plain = F.transform(F.array_distinct(marked), lambda l: F.substring(l, F.instr(l, F.lit("\n")) + 1, F.length(l)))
-    kept = F.when(F.col("~dropped").isNull(), plain).otherwise(
-        F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l)) | (F.length(l) < LEAST_CHARACTERS)))
+    kept = F.when(F.col("~dropped").isNull(), plain).otherwise(F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l)) | (F.length(l) < LEAST_CHARACTERS)))
     joined = docs.join(dropped, F.col("doc_id") == F.col("~doc_id"), "left").withColumn("~before", F.trim("text") != "")
     joined = joined.withColumn("text", F.array_join(kept, "\n"))
     if drop_emptied:

@@ -86,6 +86,23 @@ def test_repeated_and_edited_lines_go(spark):
         assert got[len(ODD) + i].split("\n") == [t for t in own if t != v or group[i] == i]
 
 
+def test_edits_allowed_grow_with_the_line(spark):
+    words = {n: prose(n, 30 + n).split() for n in (12, 20, 40, 70, 140)}
+
+    def changed(n, count):
+        line = list(words[n])
+        for k in range(count):
+            line[(2 * k + 1) * n // (2 * count)] = "replacement"
+        return " ".join(line)
+
+    near = [changed(20, 1), changed(20, 2), changed(40, 3), changed(70, 5), changed(140, 8), " ".join(words[70][:-5])]
+    far = [changed(12, 1), changed(20, 3), changed(40, 4), changed(70, 6), changed(140, 9)]
+    for others, stay in ((near, False), (far, True)):
+        first = "\n".join(map(" ".join, words.values()))
+        got = {r.doc_id: r.text for r in lines.deduplicate_lines(table(spark, [first, *others])).collect()}
+        assert got == {0: first} | {i + 1: t if stay else "" for i, t in enumerate(others)}
+
+
 def test_vectors_match_brute_force(spark):
     x = RNG.normal(size=(90, 16))
     x[30:60] = x[:30] + RNG.normal(scale=0.12, size=(30, 16))
