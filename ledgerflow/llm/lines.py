@@ -18,9 +18,8 @@ from ledgerflow.llm.components import components
 from ledgerflow.llm.staging import sent_if_small, staged
 from ledgerflow.sources.tables import read_table
 
-LEAST_CHARACTERS = 16
 #: Lengths from which a line may differ by so many letters, and by so many words.
-LETTER_EDITS = {32: 2}
+LETTER_EDITS = {16: 1, 32: 2}
 WORD_EDITS = {16: 2, 32: 3, 64: 5, 128: 8}
 #: Texts of this length and more are one class.
 LARGEST_CLASS = 2048
@@ -72,9 +71,9 @@ def _words(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The distinct lines of each document that are long enough to compare."""
+    """The distinct lines of each document that are not blank."""
     rows = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    return rows.where(F.length("line") >= LEAST_CHARACTERS).withColumn("id", F.xxhash64("line"))
+    return rows.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
 
 
 def _odd_parts(parts: Column) -> Column:
@@ -131,7 +130,7 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     Of lines that are equal, or linked by a few edits each, the one in the
     document with the smallest doc_id stays, once. ``LETTER_EDITS`` and
     ``WORD_EDITS`` say how many edits, by the length of the shorter line; still
-    shorter lines are only compared for equality. Lines of fewer than 16 characters always stay.
+    shorter lines are only compared for equality. Blank lines always stay.
     ``n_chars``, where there is such a column, follows the text. A null text
     stays null. Rows that share a doc_id keep the same lines, and rows without
     one lose only lines that they repeat themselves. ``drop_emptied`` leaves out
@@ -149,11 +148,11 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     dropped = (lines.select("doc_id", "id").join(repeated, "id").where("only_in is null or doc_id <> only_in")
                .groupBy("doc_id").agg(F.collect_set("id").alias("ids")).toDF("~doc_id", "~dropped"))
 
-    # Short lines get their place as a mark, so that only long ones can be equal.
-    marked = F.transform(F.split("text", "\n"), lambda l, i: F.when(F.length(l) < LEAST_CHARACTERS, F.concat(i.cast("string"), F.lit("\n"), l))
+    # Blank lines get their place as a mark, so that only others can be equal.
+    marked = F.transform(F.split("text", "\n"), lambda l, i: F.when(F.trim(l) == "", F.concat(i.cast("string"), F.lit("\n"), l))
                          .otherwise(F.concat(F.lit("\n"), l)))
     plain = F.transform(F.array_distinct(marked), lambda l: F.substring(l, F.instr(l, F.lit("\n")) + 1, F.length(l)))
-    kept = F.when(F.col("~dropped").isNull(), plain).otherwise(F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l)) | (F.length(l) < LEAST_CHARACTERS)))
+    kept = F.when(F.col("~dropped").isNull(), plain).otherwise(F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l))))
     joined = docs.join(dropped, F.col("doc_id") == F.col("~doc_id"), "left").withColumn("~before", F.trim("text") != "")
     joined = joined.withColumn("text", F.array_join(kept, "\n"))
     if drop_emptied:

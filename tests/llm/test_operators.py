@@ -80,10 +80,10 @@ def test_repeated_and_edited_lines_go(spark):
     result = lines.deduplicate_lines(source)
     got = {r.doc_id: r.text for r in result.collect()}
     assert result.columns == source.columns and len(got) == len(texts)
-    assert [got[i] for i in range(len(ODD))] == ODD
+    assert [got[i] for i in range(len(ODD))] == [t if i != 4 else "" for i, t in enumerate(ODD)]
     for i, v in enumerate(variants):
         own = texts[len(ODD) + i].split("\n")
-        assert got[len(ODD) + i].split("\n") == [t for t in own if t != v or group[i] == i]
+        assert got[len(ODD) + i].split("\n") == [t for k, t in enumerate(own) if (t != v or group[i] == i) and (t != "short" or i == k == 0)]
 
 
 def test_edits_allowed_grow_with_the_line(spark):
@@ -95,10 +95,10 @@ def test_edits_allowed_grow_with_the_line(spark):
             line[(2 * k + 1) * n // (2 * count)] = "replacement"
         return " ".join(line)
 
-    near = [changed(20, 1), changed(20, 2), changed(40, 3), changed(70, 5), changed(140, 8), " ".join(words[70][:-5])]
-    far = [changed(12, 1), changed(20, 3), changed(40, 4), changed(70, 6), changed(140, 9)]
+    near = [changed(20, 1), changed(20, 2), changed(40, 3), changed(70, 5), changed(140, 8), " ".join(words[70][:-5]), "A line of 20 letter"]
+    far = [changed(12, 1), changed(20, 3), changed(40, 4), changed(70, 6), changed(140, 9), "B line of 20 lettesr"]
     for others, stay in ((near, False), (far, True)):
-        first = "\n".join(map(" ".join, words.values()))
+        first = "\n".join([*map(" ".join, words.values()), "A line of 20 letters"])
         got = {r.doc_id: r.text for r in lines.deduplicate_lines(table(spark, [first, *others])).collect()}
         assert got == {0: first} | {i + 1: t if stay else "" for i, t in enumerate(others)}
 
