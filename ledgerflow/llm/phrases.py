@@ -38,6 +38,8 @@ PORTION_TEXT = 1 << 22
 PARTITION_RUNS = 1 << 24
 #: Part of the threshold by which a summary's counts may shrink.
 SHRINKAGE = 4
+#: Parts into which the phrases of a language are dealt to be ranked.
+LANGUAGE_PARTS = 64
 
 _BREAK = np.isin(np.arange(256), [*map(ord, ".,;:!?"), 10, 11, 12, 13])
 _BLANK = _BREAK | np.isin(np.arange(256), [9, 32])
@@ -221,9 +223,14 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = 2000) ->
     longer = phrases.select("lang", "f", F.explode(_parts(2)).alias("phrase")).groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
     own = scored.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(25,0)") * 100 < F.col("a").cast("decimal(25,0)") * 80))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+
+    def best(rows: DataFrame, *groups) -> DataFrame:
+        order = Window.partitionBy("lang", *groups).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    # What is among the best of a language is among the best of any part of it.
     words = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
-    return (own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(words, "lang")
+    return (best(best(own, F.pmod(F.xxhash64("phrase"), F.lit(LANGUAGE_PARTS)))).join(words, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
