@@ -98,9 +98,9 @@ def frequent_features(docs: DataFrame) -> list[bytes]:
                 found = words(text.as_py())
                 singles.update(found)
                 pairs.update(zip(found, found[1:]))
-            rows = [(b"", singles.total())]
-            rows += [(w, n) for w, n in singles.items() if n * FREQUENT >= singles.total()]
-            rows += [(b" ".join(p), n) for p, n in pairs.items() if n * FREQUENT >= pairs.total()]
+            total = singles.total()
+            rows = [(b"", total), *((w, n) for w, n in singles.items() if n * FREQUENT >= total)]
+            rows += [(b" ".join(p), n) for p, n in pairs.items() if n * FREQUENT >= total]
             feature, n = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(feature, pa.binary()), pa.array(n, pa.int64())], ["feature", "n"])
 
