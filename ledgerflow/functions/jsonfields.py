@@ -2,8 +2,10 @@
 
 Records stay JSON text until a field is needed, so one page is parsed once
 into its data array and each record once into a key -> text map. Text for a
-JSON string is the string itself; for numbers, booleans, arrays and objects
-it is compact JSON as Spark's parser renders it.
+JSON string is the string itself; for booleans, arrays and objects it is compact
+JSON. Numbers keep the digits they were written with: a parser would turn them
+into doubles, so they are put in quotes before parsing, behind a mark that tells
+them from strings afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +22,19 @@ RECORD_TEXT_DDL = "map<string,string>"
 RECORD_TYPE_DDL = "map<string,variant>"
 
 
+# A code point that Unicode reserves for use inside a program.
+_NUMBER_MARK = "\ufdd0"
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _with_quoted_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+
+
 def envelope(body: Column) -> Column:
     """Decode a page body into struct<data, meta, _corrupt_record>."""
     return F.from_json(body, ENVELOPE_DDL, _ENVELOPE_OPTIONS)
@@ -34,9 +49,9 @@ def envelope_facts(body: Column) -> dict[str, Column]:
     """
     env = envelope(body)
     bad = env["_corrupt_record"]
-    trimmed = F.trim(body, F.lit(" \t\r\n"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    is_object = body.isNotNull() & looks_like_object & (
+    # The parser stops where an object ends. As the only item of an array, nothing can follow it.
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<data: boolean>>", {"mode": "PERMISSIVE"})) == 1
+    is_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{") & alone & (
         bad.isNull() | F.json_object_keys(bad).isNotNull())
     data = F.when(bad.isNull(), env["data"])
     hn = F.variant_get(env["meta"], "$.hasNextPage", "variant")
@@ -52,13 +67,19 @@ def envelope_facts(body: Column) -> dict[str, Column]:
 
 def page_records(body: Column) -> Column:
     """The data array of a page body as an array of record JSON texts."""
-    env = envelope(body)
-    return F.when(env["_corrupt_record"].isNull(), env["data"])
+    env = envelope(_with_quoted_numbers(body))
+    return F.when(env["_corrupt_record"].isNull(), F.transform(env["data"], _with_plain_numbers))
+
+
+def array_items(body: Column) -> Column:
+    """The items of a body that is a JSON array, as compact JSON texts (strings without quotes)."""
+    return F.transform(F.from_json(_with_quoted_numbers(body), "array<string>"), _with_plain_numbers)
 
 
 def record_text_map(record: Column) -> Column:
     """Top-level keys of a record mapped to value text (JSON null -> NULL value)."""
-    return F.from_json(record, RECORD_TEXT_DDL)
+    fields = F.from_json(_with_quoted_numbers(record), RECORD_TEXT_DDL)
+    return F.transform_values(fields, lambda _, value: _with_plain_numbers(value))
 
 
 def record_type_map(record: Column) -> Column:
@@ -114,14 +135,13 @@ def object_depth_bound(record: Column) -> Column:
     return F.coalesce(deepest, F.lit(0))
 
 
-def flatten(records: DataFrame, keys: list[str], record_col: str, depth: int) -> DataFrame:
-    """Long-form leaves of nested JSON records: one row per record and leaf path.
+def leaves(record: Column, depth: int) -> Column:
+    """The leaves of a nested JSON record as an array of (path, value).
 
-    Each object is opened in place, one level at a time up to ``depth`` levels, so
-    the records are read once; the path joins keys with dots. A leaf is any
-    non-object value: strings keep their text, numbers and booleans their JSON
-    text, arrays their compact JSON, and a JSON null gives a NULL value. Empty
-    objects yield nothing.
+    Each object is opened in place, one level at a time up to ``depth`` levels;
+    the path joins keys with dots. A leaf is any non-object value: strings keep
+    their text, numbers and booleans their JSON text, arrays their compact JSON,
+    and a JSON null gives a NULL value. Empty objects yield nothing.
     """
     def opened(prefix: Column, text: Column) -> Column:
         """The fields of one object: path, value text and whether it is an object itself."""
@@ -132,10 +152,14 @@ def flatten(records: DataFrame, keys: list[str], record_col: str, depth: int) ->
             F.when(e["value"]["type"] != "NULL", e["value"]["value"]).alias("value"),
             (e["value"]["type"] == "OBJECT").alias("is_object")))
 
-    fields = opened(F.lit(""), F.col(record_col))
+    fields = opened(F.lit(""), record)
     for _ in range(depth - 1):
         fields = F.flatten(F.transform(fields, lambda e: F.when(
             e["is_object"], opened(F.concat(e["path"], F.lit(".")), e["value"])).otherwise(F.array(e))))
-    return (records.select(*keys, F.explode(fields).alias("_e"))
-            .where(~F.col("_e.is_object"))
-            .select(*keys, F.col("_e.path").alias("path"), F.col("_e.value").alias("value")))
+    return F.transform(F.filter(fields, lambda e: ~e["is_object"]),
+                       lambda e: F.struct(e["path"].alias("path"), e["value"].alias("value")))
+
+
+def flatten(records: DataFrame, keys: list[str], record_col: str, depth: int) -> DataFrame:
+    """Long-form leaves of nested JSON records: one row per record and leaf path."""
+    return records.select(*keys, F.inline(leaves(F.col(record_col), depth)))

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerflow import schemas
 from ledgerflow.functions import jsonfields as J
 from ledgerflow.operators import cursors as C
 from ledgerflow.operators import records as R
@@ -40,11 +39,6 @@ class BronzePlan:
     inserted: DataFrame      # records the runs insert
     report: DataFrame        # feed, poll_id, inserted, cursor
 
-    def rows_of_kind(self, kind: str) -> DataFrame:
-        """Inserted records of one kind with their raw-table columns."""
-        cols = schemas.KIND_COLUMNS[kind]
-        return self.inserted.where(F.col("kind") == kind).select(*R.RECORD_KEYS, *cols)
-
 
 def plan_load(polls: LandedPolls, cursor_state: DataFrame, mode: str = "filtered") -> BronzePlan:
     """Plan the raw load of every landed poll.
@@ -122,8 +116,8 @@ def schema_drift(paths: DataFrame, table_columns: dict[str, list[str]]) -> DataF
     return new.unionByName(absent)
 
 
-def validate(plan: BronzePlan, table_columns: dict[str, list[str]], require_times: bool = False) -> dict[str, str]:
-    """Feeds whose load must fail, with the first reason found (empty when all pass).
+def validate(plan: BronzePlan, require_times: bool = False) -> dict[str, str]:
+    """Feeds whose load must fail for their pages, with the first reason found (empty when all pass).
 
     ``require_times`` also fails a feed with a poll whose records carry no usable event time at all.
 
@@ -149,16 +143,22 @@ def validate(plan: BronzePlan, table_columns: dict[str, list[str]], require_time
             .groupBy("feed").agg(F.min("poll_id").alias("poll_id")))
         for row in polls_without_time.collect():
             failed.setdefault(row.feed, f"poll {row.poll_id} has no usable event time")
-    if table_columns:
-        depth = R.record_depth(plan.inserted)
-        leaves = J.flatten(plan.inserted.select("feed", "kind", "record"), ["feed", "kind"], "record", depth)
-        per_feed = leaves.select("feed", "kind", F.regexp_replace("path", r"\.", "_").alias("path")).distinct()
-        spark = per_feed.sparkSession
-        cols = spark.createDataFrame(
-            [(k, c) for k, cs in table_columns.items() for c in cs], "kind string, path string")
-        new = (per_feed.where(F.col("kind").isin(list(table_columns)))
-               .join(F.broadcast(cols), ["kind", "path"], "left_anti")
-               .groupBy("feed").agg(F.min(F.struct("kind", "path")).alias("f")))
-        for row in new.collect():
-            failed.setdefault(row.feed, f"field {row.f.path} is not a column of the {row.f.kind} table")
     return failed
+
+
+def new_columns(rows: DataFrame, table_columns: dict[str, list[str]]) -> tuple[dict[str, str], dict[str, list[str]]]:
+    """What records hold beyond the raw tables: feeds that must fail, and the columns of tables yet to create.
+
+    ``rows`` have their fields by column name; a kind missing from
+    ``table_columns`` has no table yet and takes any field.
+    """
+    used = rows.select("feed", "kind", F.explode(F.map_keys("fields")).alias("column")).distinct().checkpoint()
+    columns: dict[str, list[str]] = {}
+    for r in used.select("kind", "column").distinct().orderBy("kind", "column").collect():
+        columns.setdefault(r.kind, []).append(r.column)
+    created = {k: c for k, c in columns.items() if k not in table_columns}
+    unknown = [F.struct(F.lit(k), F.lit(c)) for k, cs in columns.items() for c in cs if c not in table_columns.get(k, cs)]
+    if not unknown:
+        return {}, created
+    failing = used.where(F.struct("kind", "column").isin(unknown)).groupBy("feed").agg(F.min(F.struct("kind", "column")).alias("f"))
+    return {r.feed: f"field {r.f.column} is not a column of the {r.f.kind} table" for r in failing.collect()}, created

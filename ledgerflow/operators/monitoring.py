@@ -19,7 +19,7 @@ def bare_array_records(pages: DataFrame) -> DataFrame:
         "feed", "poll_id", "page", F.col("final_fetch_id").alias("fetch_id"))
     bodies = pages.select("fetch_id", "body").where(F.json_array_length("body").isNotNull())
     elems = F.arrays_zip(
-        F.from_json("body", "array<string>").alias("text"),
+        J.array_items(F.col("body")).alias("text"),
         F.from_json("body", "array<variant>").alias("value"))
     return (
         bodies.join(finals, "fetch_id")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerflow import schemas
 from ledgerflow.functions import eventtime, jsonfields as J
 
 RECORD_KEYS = ["feed", "poll_id", "page", "ordinal"]
@@ -84,26 +83,18 @@ def required_column_check(records: DataFrame) -> DataFrame:
     )
 
 
-def kind_columns(fields: DataFrame) -> DataFrame:
-    """Flattened raw-table columns of every record, NULL where its kind lacks one."""
-    out = {}
-    for col in schemas.all_raw_columns():
-        if col == "created_on":
-            continue
-        kinds = [k for k, cols in schemas.KIND_COLUMNS.items() if col in cols]
-        path = schemas.column_path(col)
-        if col == "tags":
-            value = J.string_array(F.col("_f")["tags"])
-        else:
-            value = J.nested_text(F.col("_f"), path)
-        out[col] = F.when(F.col("kind").isin(kinds), value)
-    return fields.withColumns(out)
-
-
 def decode(records: DataFrame) -> DataFrame:
-    """Records with has_created_on, parsed created_on and raw-table columns.
+    """Records with their id, has_created_on, parsed created_on and nesting depth.
 
-    The record text is kept for path checks; the key -> text map is dropped
-    once the columns are taken from it.
+    The record text is kept for the fields that only inserted records need.
     """
-    return kind_columns(with_event_time(with_fields(records))).drop("_f")
+    return with_event_time(with_fields(records)).withColumns({
+        "id": F.col("_f")["id"], "depth": J.object_depth_bound(F.col("record"))}).drop("_f")
+
+
+def with_columns(decoded: DataFrame) -> DataFrame:
+    """Decoded records with ``fields``: value text by raw-table column name."""
+    depth = int(decoded.agg(F.max("depth")).first()[0] or 0)
+    leaves = F.transform(J.leaves(F.col("record"), depth),
+                         lambda e: F.struct(F.replace(e["path"], F.lit("."), F.lit("_")), e["value"]))
+    return decoded.withColumn("fields", F.map_from_entries(leaves))

@@ -15,19 +15,14 @@ from ledgerflow import schemas
 from ledgerflow.operators import bronze as B
 from ledgerflow.operators import gold as G
 from ledgerflow.operators import silver as S
+from ledgerflow.operators import records as R
 from ledgerflow.operators.records import RECORD_KEYS
-from ledgerflow.plans.warehouse import RAW_SCHEMA, Warehouse, batch_numbers
+from ledgerflow.plans.warehouse import COLUMN_SCHEMA, RAW_SCHEMA, Warehouse, batch_numbers
 from ledgerflow.sources.landed import LandedPolls
 
 REPORT_DDL = "feed string, poll_id bigint, inserted bigint, cursor timestamp"
 
 
-def _raw_table_columns(wh: Warehouse) -> dict[str, list[str]]:
-    """Columns of the raw tables that exist now; a kind without one creates it."""
-    existing = wh.raw_kinds()
-    return {k: schemas.KIND_COLUMNS[k] for k in schemas.KIND_COLUMNS if k in existing}
-
-
 def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
                on_rows_written: Callable[[int], None] | None = None,
                require_times: bool = False) -> DataFrame:
@@ -42,17 +37,24 @@ def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
     Returns the per-poll report (feed, poll_id, inserted, cursor).
     """
     spark = wh.spark
-    batch = wh.next_batch(wh.raw_dir)
+    # Numbered by the saved cursors, so that a stopped run's rows are written over.
+    batch = wh.next_batch(wh.cursor_dir)
     polls = LandedPolls(pages).materialize(f"{wh.root}/staging/batch={batch}")
     plan = B.plan_load(polls, wh.cursor_state(), mode)
-    failed = B.validate(plan, _raw_table_columns(wh), require_times)
-
+    failed = B.validate(plan, require_times)
+    rows = R.with_columns(plan.inserted.where(~F.col("feed").isin(list(failed))))
+    tables = wh.raw_columns()
+    unknown, created = B.new_columns(rows, {k: tables[k].names for k in tables if schemas.RAW_TABLE_OF_KIND[k] in wh.base})
+    failed |= unknown
     runs = plan.runs.where(~F.col("feed").isin(list(failed))).select(
         "feed", "poll_id", "start_cursor").checkpoint()
 
-    rows = plan.inserted.where(~F.col("feed").isin(list(failed)))
-    (rows.select(*[c for c in RAW_SCHEMA.fieldNames()])
-     .withColumn("batch_id", F.lit(batch).cast("long"))
+    names = sorted({c for t in tables.values() for c in t.names} | {c for cs in created.values() for c in cs})
+    fields = F.struct(*[F.col("fields")[c].alias(c) for c in names]) if names else F.struct(F.lit(None).cast("string").alias("id"))
+    wh.spark.createDataFrame([(k, c) for k, cs in created.items() for c in cs], COLUMN_SCHEMA).coalesce(1).write.mode(
+        "overwrite").parquet(f"{wh.column_dir}/batch={batch}")
+    (rows.where(~F.col("feed").isin(list(unknown))).withColumn("batch_id", F.lit(batch).cast("long"))
+     .select(*RAW_SCHEMA.names, fields.alias("fields"))
      .write.mode("overwrite").partitionBy("kind")
      .parquet(f"{wh.raw_dir}/batch={batch}"))
     if on_rows_written is not None:
@@ -116,12 +118,9 @@ def run_gold(wh: Warehouse) -> DataFrame:
     return wh.published_summary()
 
 
-def raw_rows_of_kind(wh: Warehouse, kind: str, since_batch: int = 0) -> DataFrame:
+def raw_rows_of_kind(wh: Warehouse, kind: str) -> DataFrame:
     """Committed raw rows of one kind appended by jobs, with their record location."""
-    cols = schemas.KIND_COLUMNS[kind]
-    return (wh.committed_raw_rows()
-            .where((F.col("kind") == kind) & (F.col("batch_id") > since_batch))
-            .select(*RECORD_KEYS, *cols))
+    return wh.appended_rows(kind, schemas.known_columns(kind), *RECORD_KEYS)
 
 
 def committed_raw_batches(wh: Warehouse) -> list[int]:

@@ -13,21 +13,25 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ledgerflow import schemas
-from ledgerflow.functions import eventtime
 
 _BATCH_DIR = re.compile(r"^batch=(\d+)$")
 
-RAW_SCHEMA = T.StructType(
-    [T.StructField("feed", T.StringType()), T.StructField("poll_id", T.LongType()),
-     T.StructField("page", T.IntegerType()), T.StructField("ordinal", T.IntegerType()),
-     T.StructField("kind", T.StringType())]
-    + [T.StructField(c, schemas.raw_column_type(c)) for c in schemas.all_raw_columns()]
-)
+# Raw rows of all kinds: where a record was served, its event time, and its
+# fields as text under the column names of its raw table.
+RAW_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("ordinal", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("created_on", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
-RAW_WITH_BATCH = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+COLUMN_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("name", T.StringType())])
 
 CURSOR_SCHEMA = T.StructType([
     T.StructField("source_name", T.StringType()),
@@ -89,6 +93,10 @@ class Warehouse:
     def raw_dir(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def column_dir(self) -> str:
+        return f"{self.root}/columns"
+
     @property
     def cursor_dir(self) -> str:
         return f"{self.root}/cursors"
@@ -126,32 +134,50 @@ class Warehouse:
         return rows
 
     # ---- raw tables ------------------------------------------------------
+    def raw_columns(self) -> dict[str, T.StructType]:
+        """Columns of every raw table that exists.
+
+        A starting table has its own; one that loads created has the columns of
+        the records they inserted.
+        """
+        created: dict[str, T.StructType] = {}
+        for r in read_batches(self.spark, self.column_dir, ["kind", "name"], COLUMN_SCHEMA).select("kind", "name").distinct().sort("name").collect():
+            own = created.setdefault(r.kind, schemas.known_columns(r.kind))
+            if r.name not in own.names:
+                created[r.kind] = T.StructType([*own.fields, T.StructField(r.name, T.StringType())])
+        return created | {k: self.base[t].schema for k, t in schemas.RAW_TABLE_OF_KIND.items() if t in self.base}
+
     def committed_raw_rows(self) -> DataFrame:
-        """Raw rows of batches whose feed cursor row was saved, all kinds."""
-        raw = read_batches(self.spark, self.raw_dir, RAW_WITH_BATCH.fieldNames(), RAW_WITH_BATCH)
+        """Raw rows of batches whose feed cursor row was saved, all kinds, with their ``fields`` as text."""
+        names = sorted({c for table in self.raw_columns().values() for c in table.names})
+        fields = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("fields", fields)])
+        raw = read_batches(self.spark, self.raw_dir, schema.names, schema)
         commits = self.appended_cursor_rows().select(
             F.col("source_name").alias("feed"), "batch_id").distinct()
         return raw.join(commits, ["feed", "batch_id"], "left_semi")
 
+    def appended_rows(self, kind: str, columns: T.StructType, *keys: str) -> DataFrame:
+        """Committed raw rows of one kind in the types of ``columns``, after the given key columns."""
+        rows = self.committed_raw_rows().where(F.col("kind") == kind)
+        have = rows.schema["fields"].dataType.names
+
+        def value(c: T.StructField) -> Column:
+            if c.name == "created_on":
+                return F.col("created_on")
+            text = F.col("fields").getField(c.name) if c.name in have else F.lit(None).cast("string")
+            if isinstance(c.dataType, (T.ArrayType, T.MapType, T.StructType)):
+                return F.from_json(text, c.dataType)
+            return text.cast(c.dataType)
+
+        return rows.select(*keys, *[value(c).alias(c.name) for c in columns])
+
     def raw_table(self, kind: str) -> DataFrame:
         """The raw table of a kind: its starting rows plus committed appends."""
-        cols = schemas.KIND_COLUMNS[kind]
-        appended = self.committed_raw_rows().where(F.col("kind") == kind).select(*cols)
+        columns = self.raw_columns().get(kind, schemas.known_columns(kind))
+        appended = self.appended_rows(kind, columns)
         base = self.base.get(schemas.RAW_TABLE_OF_KIND[kind])
-        if base is None:
-            return appended
-        have = set(base.columns)
-        base = base.select(*[
-            F.col(c) if c in have else F.lit(None).cast(schemas.raw_column_type(c)).alias(c)
-            for c in cols])
-        return base.unionByName(appended)
-
-    def raw_kinds(self) -> set[str]:
-        """Kinds whose raw table exists: started from an input table or appended to."""
-        kinds = {k for k, t in schemas.RAW_TABLE_OF_KIND.items() if t in self.base}
-        if batch_numbers(self.spark, self.cursor_dir):
-            kinds |= {r.kind for r in self.committed_raw_rows().select("kind").distinct().collect()}
-        return kinds
+        return appended if base is None else base.unionByName(appended)
 
     # ---- facts -------------------------------------------------------------
     def facts(self) -> DataFrame:
@@ -170,9 +196,3 @@ class Warehouse:
         if not nums:
             return self.spark.createDataFrame([], schemas.SUMMARY)
         return self.spark.read.schema(schemas.SUMMARY).parquet(f"{self.summary_dir}/batch={nums[-1]}")
-
-
-def epoch_cursor_rows(spark: SparkSession, feeds: list[str]) -> DataFrame:
-    """Cursor rows at the epoch for feeds never loaded."""
-    return spark.createDataFrame([(f,) for f in feeds], "source_name string").select(
-        "source_name", eventtime.epoch().alias("last_processed_ts"))

@@ -55,9 +55,9 @@ RAW_TABLE_OF_KIND = {
     "account": "accounts",
 }
 
-# Flattened raw-table columns per kind, in table order. Nested record keys
-# become one column named by the key path joined with underscores; tags stays
-# an array. created_on is the parsed event time.
+# Columns of the raw tables, as far as they are known before the first record
+# arrives. A table that exists has its own columns, which decide; one that a load
+# creates also gets those of its first records.
 KIND_COLUMNS = {
     "payin": ["id", "merchant_id", "txn_amount", "status", "created_on",
               "currency", "method", "payer_ref", "tags"],
@@ -69,37 +69,11 @@ KIND_COLUMNS = {
                 "bank_name", "bank_ifsc"],
 }
 
-# Every flattened column any kind can carry, with its Spark type.
-RAW_COLUMN_TYPES = {
-    "tags": T.ArrayType(S),
-    "created_on": TS,
-}
-
-
-def raw_column_type(name: str) -> T.DataType:
-    return RAW_COLUMN_TYPES.get(name, S)
-
-
-def all_raw_columns() -> list[str]:
-    seen: list[str] = []
-    for cols in KIND_COLUMNS.values():
-        for c in cols:
-            if c not in seen:
-                seen.append(c)
-    return seen
-
-# Raw-table columns that come from a nested record key, with the key path.
-# Every other column is the top-level key of the same name.
-NESTED_COLUMN_PATHS = {
-    "payer_ref": "payer.ref",
-    "bank_name": "bank.name",
-    "bank_branch_code": "bank.branch.code",
-    "bank_ifsc": "bank.ifsc",
-}
-
 
-def column_path(column: str) -> str:
-    return NESTED_COLUMN_PATHS.get(column, column)
+def known_columns(kind: str) -> T.StructType:
+    """The known columns of a kind: text, but for the event time and the list of tags."""
+    types = {"tags": T.ArrayType(S), "created_on": TS}
+    return T.StructType([T.StructField(c, types.get(c, S)) for c in KIND_COLUMNS.get(kind, ["created_on"])])
 
 
 def path_column(path: str) -> str:

@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every plan in this library assumes. Times are UTC instants and
 # wall-clock casts follow the session zone; ANSI mode turns a bad cast into
-# a job failure instead of a silent NULL.
+# a job failure instead of a silent NULL. Of equal keys in a JSON object the
+# last one counts.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
