@@ -71,6 +71,12 @@ def page_records(body: Column) -> Column:
     return F.when(env["_corrupt_record"].isNull(), F.transform(env["data"], _with_plain_numbers))
 
 
+def is_array(body: Column) -> Column:
+    """True when a body is one JSON array and nothing else."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>")) == 1
+    return F.coalesce(F.ltrim(body, F.lit(" \t\r\n")).startswith("[") & alone, F.lit(False))
+
+
 def array_items(body: Column) -> Column:
     """The items of a body that is a JSON array, as compact JSON texts (strings without quotes)."""
     return F.transform(F.from_json(_with_quoted_numbers(body), "array<string>"), _with_plain_numbers)

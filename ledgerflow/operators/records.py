@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.functions import eventtime, jsonfields as J
 
@@ -14,11 +14,15 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("_f", J.record_text_map(F.col("record")))
 
 
-def with_event_time(fields: DataFrame) -> DataFrame:
-    """Add has_created_on and created_on, the leniently parsed event time."""
-    text = F.col("_f")["created_on"]
+def with_event_time(fields: DataFrame, key: Column | None = None) -> DataFrame:
+    """Add has_created_on and created_on, the leniently parsed event time.
+
+    ``key`` names the field that holds it, which is created_on for most feeds.
+    """
+    key = F.lit("created_on") if key is None else key
+    text = F.element_at("_f", key)
     return fields.withColumns({
-        "has_created_on": F.coalesce(F.map_contains_key(F.col("_f"), "created_on"), F.lit(False)),
+        "has_created_on": F.coalesce(F.map_contains_key(F.col("_f"), key), F.lit(False)),
         "created_on": eventtime.parse_event_time(text),
     })
 
@@ -83,12 +87,12 @@ def required_column_check(records: DataFrame) -> DataFrame:
     )
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, time_key: Column | None = None) -> DataFrame:
     """Records with their id, has_created_on, parsed created_on and nesting depth.
 
     The record text is kept for the fields that only inserted records need.
     """
-    return with_event_time(with_fields(records)).withColumns({
+    return with_event_time(with_fields(records), time_key).withColumns({
         "id": F.col("_f")["id"], "depth": J.object_depth_bound(F.col("record"))}).drop("_f")
 
 

@@ -12,15 +12,84 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerflow import schemas
+from ledgerflow.functions import eventtime
 from ledgerflow.operators import bronze as B
+from ledgerflow.operators import cursors as C
 from ledgerflow.operators import gold as G
+from ledgerflow.operators import runs as RU
 from ledgerflow.operators import silver as S
 from ledgerflow.operators import records as R
 from ledgerflow.operators.records import RECORD_KEYS
 from ledgerflow.plans.warehouse import COLUMN_SCHEMA, RAW_SCHEMA, Warehouse, batch_numbers
 from ledgerflow.sources.landed import LandedPolls
 
-REPORT_DDL = "feed string, poll_id bigint, inserted bigint, cursor timestamp"
+REPORT_DDL = "feed string, poll_id bigint, inserted bigint, cursor timestamp, reason string"
+
+
+def _append(wh: Warehouse, batch: int, rows: DataFrame, runs: DataFrame, created: dict[str, list[str]],
+            on_rows_written: Callable[[int], None] | None = None) -> DataFrame:
+    """Write a load's rows, then its report, then the cursors, which make the rows visible.
+
+    ``rows`` have their ``fields`` by column name, ``runs`` one row per poll with
+    the cursor it starts from and the reason if it is set aside. Feeds that never
+    had a cursor get one at the epoch if nothing is inserted.
+    """
+    spark = wh.spark
+    names = sorted({c for t in wh.raw_columns().values() for c in t.names} | {"id"} | {c for cs in created.values() for c in cs})
+    spark.createDataFrame([(k, c) for k, cs in created.items() for c in cs], COLUMN_SCHEMA).coalesce(1).write.mode(
+        "overwrite").parquet(f"{wh.column_dir}/batch={batch}")
+    (rows.withColumn("batch_id", F.lit(batch).cast("long"))
+     .select(*RAW_SCHEMA.names, F.struct(*[F.col("fields")[c].alias(c) for c in names]).alias("fields"))
+     .write.mode("overwrite").partitionBy("kind")
+     .parquet(f"{wh.raw_dir}/batch={batch}"))
+    if on_rows_written is not None:
+        on_rows_written(batch)
+
+    written = (spark.read.schema("feed string, poll_id bigint, created_on timestamp")
+               .parquet(f"{wh.raw_dir}/batch={batch}")
+               .groupBy("feed", "poll_id")
+               .agg(F.count(F.lit(1)).alias("n"), F.max("created_on").alias("newest")))
+    return save_progress(wh, batch, runs, written)
+
+
+def save_progress(wh: Warehouse, batch: int, runs: DataFrame, written: DataFrame) -> DataFrame:
+    """Save the report of a load and then its cursors; returns the report.
+
+    ``written`` counts each poll's inserted rows (n) and has their latest time (newest).
+    """
+    spark = wh.spark
+    (runs.join(written, ["feed", "poll_id"], "left")
+     .select("feed", "poll_id",
+             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("inserted"),
+             F.when(F.coalesce(F.col("n"), F.lit(0)) > 0,
+                    F.greatest("start_cursor", F.coalesce("newest", "start_cursor")))
+             .otherwise(F.col("start_cursor")).alias("cursor"), "reason")
+     .write.mode("overwrite").parquet(f"{wh.root}/reports/batch={batch}"))
+    report = spark.read.schema(REPORT_DDL).parquet(f"{wh.root}/reports/batch={batch}")
+
+    known = wh.cursor_state().select(F.col("source_name").alias("feed"), F.lit(True).alias("known")).distinct()
+    moved = (
+        report.groupBy("feed").agg(F.max(F.when(F.col("inserted") > 0, F.col("cursor"))).alias("last_processed_ts"))
+        .join(known, "feed", "left").where("last_processed_ts is not null or known is null")
+        .select(F.col("feed").alias("source_name"), F.coalesce("last_processed_ts", eventtime.epoch()).alias("last_processed_ts"),
+                F.lit(batch).cast("long").alias("batch_id"))
+    )
+    moved.coalesce(1).write.mode("overwrite").parquet(f"{wh.cursor_dir}/batch={batch}")
+    return report
+
+
+def register_feeds(wh: Warehouse, feeds: DataFrame) -> None:
+    """Save a cursor at the epoch for every feed that never had one."""
+    known = wh.cursor_state().select(F.col("source_name").alias("feed"))
+    batch = wh.next_batch(wh.cursor_dir)
+    (feeds.select("feed").distinct().join(known, "feed", "left_anti")
+     .select(F.col("feed").alias("source_name"), eventtime.epoch().alias("last_processed_ts"), F.lit(batch).cast("long").alias("batch_id"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{wh.cursor_dir}/batch={batch}"))
+
+
+def _strict_columns(wh: Warehouse) -> dict[str, list[str]]:
+    """Columns of the raw tables that were there before any load. Only these turn new fields away."""
+    return {k: c.names for k, c in wh.raw_columns().items() if schemas.RAW_TABLE_OF_KIND[k] in wh.base}
 
 
 def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
@@ -36,57 +105,44 @@ def run_bronze(wh: Warehouse, pages: DataFrame, mode: str = "filtered",
     ``require_times``, a poll whose records have no usable event time fails its feed.
     Returns the per-poll report (feed, poll_id, inserted, cursor).
     """
-    spark = wh.spark
     # Numbered by the saved cursors, so that a stopped run's rows are written over.
     batch = wh.next_batch(wh.cursor_dir)
     polls = LandedPolls(pages).materialize(f"{wh.root}/staging/batch={batch}")
     plan = B.plan_load(polls, wh.cursor_state(), mode)
     failed = B.validate(plan, require_times)
     rows = R.with_columns(plan.inserted.where(~F.col("feed").isin(list(failed))))
-    tables = wh.raw_columns()
-    unknown, created = B.new_columns(rows, {k: tables[k].names for k in tables if schemas.RAW_TABLE_OF_KIND[k] in wh.base})
+    unknown, created = B.new_columns(rows, _strict_columns(wh))
     failed |= unknown
     runs = plan.runs.where(~F.col("feed").isin(list(failed))).select(
-        "feed", "poll_id", "start_cursor").checkpoint()
-
-    names = sorted({c for t in tables.values() for c in t.names} | {c for cs in created.values() for c in cs})
-    fields = F.struct(*[F.col("fields")[c].alias(c) for c in names]) if names else F.struct(F.lit(None).cast("string").alias("id"))
-    wh.spark.createDataFrame([(k, c) for k, cs in created.items() for c in cs], COLUMN_SCHEMA).coalesce(1).write.mode(
-        "overwrite").parquet(f"{wh.column_dir}/batch={batch}")
-    (rows.where(~F.col("feed").isin(list(unknown))).withColumn("batch_id", F.lit(batch).cast("long"))
-     .select(*RAW_SCHEMA.names, fields.alias("fields"))
-     .write.mode("overwrite").partitionBy("kind")
-     .parquet(f"{wh.raw_dir}/batch={batch}"))
-    if on_rows_written is not None:
-        on_rows_written(batch)
-
-    written = (spark.read.schema("feed string, poll_id bigint, created_on timestamp")
-               .parquet(f"{wh.raw_dir}/batch={batch}")
-               .groupBy("feed", "poll_id")
-               .agg(F.count(F.lit(1)).alias("n"), F.max("created_on").alias("newest")))
-    report = (
-        runs.join(written, ["feed", "poll_id"], "left")
-        .select("feed", "poll_id",
-                F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("inserted"),
-                F.when(F.coalesce(F.col("n"), F.lit(0)) > 0,
-                       F.greatest("start_cursor", F.coalesce("newest", "start_cursor")))
-                .otherwise(F.col("start_cursor")).alias("cursor"))
-    )
-    report.write.mode("overwrite").parquet(f"{wh.root}/reports/batch={batch}")
-    report = spark.read.schema(REPORT_DDL).parquet(f"{wh.root}/reports/batch={batch}")
-
-    moved = (
-        report.where(F.col("inserted") > 0)
-        .groupBy("feed").agg(F.max("cursor").alias("last_processed_ts"))
-        .select(F.col("feed").alias("source_name"), "last_processed_ts",
-                F.lit(batch).cast("long").alias("batch_id"))
-    )
-    moved.coalesce(1).write.mode("overwrite").parquet(f"{wh.cursor_dir}/batch={batch}")
-
+        "feed", "poll_id", "start_cursor", F.lit(None).cast("string").alias("reason")).checkpoint()
+    report = _append(wh, batch, rows.where(~F.col("feed").isin(list(unknown))), runs, created, on_rows_written)
     if failed:
         raise B.LoadFailure("raw load failed for " + "; ".join(
             f"{feed}: {why}" for feed, why in sorted(failed.items())))
-    return report
+    return report.drop("reason")
+
+
+def run_bronze_past_failures(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """The raw load for times when polls go wrong: a bad one is set aside and stops nothing.
+
+    It inserts no rows and leaves its feed's cursor where it was, so a later poll
+    brings what it missed. Returns the per-poll report with the reason of every
+    poll set aside; the warehouse keeps it (``Warehouse.failed_polls``).
+    """
+    batch = wh.next_batch(wh.cursor_dir)
+    staging = f"{wh.root}/staging/batch={batch}"
+    polls = LandedPolls(pages).materialize(staging)
+    tables = _strict_columns(wh)
+    columns = F.lit(None).cast("array<string>")
+    for kind, names in tables.items():
+        columns = F.when(F.col("kind") == kind, F.lit(names)).otherwise(columns)
+    feeds = C.current_cursors(polls.cutoff, wh.cursor_state()).join(
+        polls.cutoff.select("feed", columns.alias("columns")).dropDuplicates(["feed"]), "feed")
+    RU.decide(polls.cutoff, RU.with_leaves(polls.decoded()), feeds, RU.underscored).write.mode("overwrite").parquet(f"{staging}/decisions")
+    decisions = wh.spark.read.parquet(f"{staging}/decisions")
+    rows = R.with_columns(RU.accepted_records(polls.decoded(), decisions))
+    _, created = B.new_columns(rows, tables)
+    return _append(wh, batch, rows, decisions, created)
 
 
 def run_silver(wh: Warehouse) -> DataFrame:

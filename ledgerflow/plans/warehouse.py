@@ -133,6 +133,15 @@ class Warehouse:
             rows = base.select("source_name", "last_processed_ts").unionByName(rows)
         return rows
 
+    def reports(self) -> DataFrame:
+        """What every load did with each poll, with the number of its batch."""
+        schema = T._parse_datatype_string("feed string, poll_id bigint, inserted bigint, cursor timestamp, reason string")
+        return read_batches(self.spark, f"{self.root}/reports", schema.names, schema)
+
+    def failed_polls(self) -> DataFrame:
+        """Polls that loads set aside, with the reason."""
+        return self.reports().where("reason is not null").select("feed", "poll_id", "reason").distinct()
+
     # ---- raw tables ------------------------------------------------------
     def raw_columns(self) -> dict[str, T.StructType]:
         """Columns of every raw table that exists.

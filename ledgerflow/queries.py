@@ -19,7 +19,7 @@ from ledgerflow.operators import reviews as RV
 from ledgerflow.operators import monitoring as M
 from ledgerflow.operators import records as R
 from ledgerflow.operators import silver as S
-from ledgerflow.plans import cycle, jobs
+from ledgerflow.plans import configured, cycle, jobs
 from ledgerflow.streaming import rounds as ST
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import new_run_dir, prepare
@@ -190,8 +190,11 @@ def status_update_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
 # ---- cursors -------------------------------------------------------------------------
 
 def current_cursors(spark: SparkSession, folder: str) -> DataFrame:
-    polls = _landed(spark, folder)
-    return C.current_cursors(polls.cutoff, tables.feed_cursors(spark, folder))
+    """Each feed's cursor; a feed never loaded gets one at the epoch, which is saved."""
+    wh = warehouse(spark, folder, "cursors", ("feed_cursors",))
+    feeds = _landed(spark, folder).cutoff
+    jobs.register_feeds(wh, feeds)
+    return C.current_cursors(feeds, wh.cursor_state())
 
 
 def cursor_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,6 +228,13 @@ def bronze_load_bounded_pull(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_bronze(wh, tables.feed_pages(spark, folder), mode="bounded")
 
 
+def configured_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load newly configured feeds into raw tables of their own; returns every value they now hold."""
+    wh = warehouse(spark, folder, "configured", ())
+    configured.load_configured_feeds(wh, tables.read_table(spark, folder, "partner_feeds"), tables.read_table(spark, folder, "partner_pages"))
+    return configured.configured_rows(wh)
+
+
 def _loaded_rows(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     wh = warehouse(spark, folder, f"bronze-{kind}")
     jobs.run_bronze(wh, tables.feed_pages(spark, folder))
@@ -333,7 +343,18 @@ def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ST.land_rounds(tables.feed_pages(spark, folder), f"{wh.root}/landing")
     q = ST.stream_bronze(wh, f"{wh.root}/landing", f"{wh.root}/_stream")
     q.awaitTermination()
-    return ST.stream_reports(wh)
+    return ST.stream_reports(wh).drop("reason")
+
+
+def streaming_outage_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the polls around an outage into the raw load; returns per-poll reports with what went wrong.
+
+    Bad polls are set aside with their reason, while other feeds and later polls load.
+    """
+    wh = warehouse(spark, folder, "stream-outage", ("feed_cursors", "payins", "payouts", "merchants"))
+    ST.land_rounds(tables.read_table(spark, folder, "outage_pages"), f"{wh.root}/landing")
+    ST.stream_bronze_past_failures(wh, f"{wh.root}/landing", f"{wh.root}/_stream").awaitTermination()
+    return ST.stream_reports(wh).select("feed", "poll_id", "reason", "inserted", "cursor")
 
 
 def streaming_etl_cycle(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerflow.plans import cycle, jobs
-from ledgerflow.plans.warehouse import Warehouse, batch_numbers
+from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import FEED_PAGES
 
 MARKER_DDL = "feed string, poll_id bigint, round int"
@@ -74,18 +74,17 @@ def stream_cycle(wh: Warehouse, landing: str, checkpoint: str, available_now: bo
                        lambda p: cycle.run_round(wh, p), available_now)
 
 
+def stream_bronze_past_failures(wh: Warehouse, landing: str, checkpoint: str, available_now: bool = True):
+    """Continuous raw load that sets bad polls aside and goes on with all others."""
+    return _run_stream(wh.spark, landing, checkpoint,
+                       lambda p: jobs.run_bronze_past_failures(wh, p), available_now)
+
+
 def stream_reports(wh: Warehouse) -> DataFrame:
     """Per feed and poll, the report of the run that first processed it."""
-    spark = wh.spark
-    path = f"{wh.root}/reports"
-    nums = batch_numbers(spark, path)
-    if not nums:
-        return spark.createDataFrame([], jobs.REPORT_DDL)
-    reports = (spark.read.schema(jobs.REPORT_DDL + ", batch int").option("basePath", path)
-               .parquet(*[f"{path}/batch={n}" for n in nums]))
-    first = F.min_by(F.struct("inserted", "cursor"), F.col("batch"))
-    return (reports.groupBy("feed", "poll_id").agg(first.alias("r"))
-            .select("feed", "poll_id", "r.inserted", "r.cursor"))
+    first = F.min_by(F.struct("inserted", "cursor", "reason"), F.col("batch"))
+    return (wh.reports().groupBy("feed", "poll_id").agg(first.alias("r"))
+            .select("feed", "poll_id", "r.inserted", "r.cursor", "r.reason"))
 
 
 def stream_facts(wh: Warehouse, sources: dict[str, str], schemas_ddl: dict[str, str],
