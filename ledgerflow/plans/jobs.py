@@ -154,8 +154,12 @@ def run_silver(wh: Warehouse) -> DataFrame:
     batch, which then never becomes visible.
     """
     marks = S.collect_marks(wh.facts())
-    new = S.new_fact_rows(wh.raw_table("payin"), wh.raw_table("payout"), marks)
-    batch = wh.next_batch(wh.fact_dir)
+    return append_facts(wh, S.new_fact_rows(wh.raw_table("payin"), wh.raw_table("payout"), marks))
+
+
+def append_facts(wh: Warehouse, new: DataFrame) -> DataFrame:
+    """Append rows to the fact table as one batch; returns them as stored."""
+    batch = wh.next_fact_batch()
     path = f"{wh.fact_dir}/batch={batch}"
     new.write.mode("overwrite").partitionBy("txn_type").parquet(path)
     return (wh.spark.read.schema(schemas.FACT).option("basePath", path).parquet(path)

@@ -64,9 +64,9 @@ def batch_numbers(spark: SparkSession, table_dir: str, committed_only: bool = Tr
 
 
 def read_batches(spark: SparkSession, table_dir: str, columns: list[str],
-                 empty_schema: T.StructType) -> DataFrame:
-    """Committed batches of a table with a ``batch`` column (empty frame if none)."""
-    nums = batch_numbers(spark, table_dir)
+                 empty_schema: T.StructType, since: int = 0) -> DataFrame:
+    """Committed batches of a table after ``since``, with a ``batch`` column (empty frame if none)."""
+    nums = [n for n in batch_numbers(spark, table_dir) if n > since]
     if not nums:
         return spark.createDataFrame(
             [], T.StructType(empty_schema.fields + [T.StructField("batch", T.IntegerType())]))
@@ -105,6 +105,10 @@ class Warehouse:
     def fact_dir(self) -> str:
         return f"{self.root}/facts"
 
+    @property
+    def fact_version_dir(self) -> str:
+        return f"{self.root}/fact_versions"
+
     @property
     def summary_dir(self) -> str:
         return f"{self.root}/summary"
@@ -189,15 +193,32 @@ class Warehouse:
         return appended if base is None else base.unionByName(appended)
 
     # ---- facts -------------------------------------------------------------
+    def next_fact_batch(self) -> int:
+        """The number of the next batch or version of the fact table."""
+        return max([0, *batch_numbers(self.spark, self.fact_dir), *batch_numbers(self.spark, self.fact_version_dir)]) + 1
+
     def facts(self) -> DataFrame:
-        """The fact table: its starting rows plus committed fact batches."""
-        appended = read_batches(self.spark, self.fact_dir, schemas.FACT.fieldNames(), schemas.FACT)
+        """The fact table: its latest whole version, or its starting rows, plus the batches committed since."""
+        versions = batch_numbers(self.spark, self.fact_version_dir)
+        since = versions[-1] if versions else 0
+        appended = read_batches(self.spark, self.fact_dir, schemas.FACT.fieldNames(), schemas.FACT, since)
         appended = appended.select(*schemas.FACT.fieldNames())
+        if versions:
+            return self.spark.read.schema(schemas.FACT).parquet(f"{self.fact_version_dir}/batch={since}").unionByName(appended)
         base = self.base.get("fact_history")
         if base is None:
             return appended
         return base.select(*schemas.FACT.fieldNames()).unionByName(appended)
 
+    def replace_facts(self, facts: DataFrame) -> DataFrame:
+        """Write the whole fact table anew. Readers switch to it once its _SUCCESS marker is there.
+
+        Rows may have more columns than facts do; they are returned with them.
+        """
+        path = f"{self.fact_version_dir}/batch={self.next_fact_batch()}"
+        facts.sortWithinPartitions("txn_type", "ts").write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(facts.schema).parquet(path)
+
     # ---- summary -------------------------------------------------------------
     def published_summary(self) -> DataFrame:
         """The latest committed summary snapshot (empty before the first refresh)."""

@@ -19,7 +19,7 @@ from ledgerflow.operators import reviews as RV
 from ledgerflow.operators import monitoring as M
 from ledgerflow.operators import records as R
 from ledgerflow.operators import silver as S
-from ledgerflow.plans import configured, cycle, jobs
+from ledgerflow.plans import configured, cycle, jobs, repair
 from ledgerflow.streaming import rounds as ST
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import new_run_dir, prepare
@@ -335,6 +335,40 @@ def cycle_mark_losses(spark: SparkSession, folder: str) -> DataFrame:
     return cycle.recorded_losses(wh)
 
 
+# ---- repairs from landed pages ---------------------------------------------------------------
+
+def _all_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.feed_pages(spark, folder).unionByName(tables.read_table(spark, folder, "outage_pages"))
+
+
+def _backfilled(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse after the scheduled cycle and a backfill, and the rows that the backfill added."""
+    wh = warehouse(spark, folder, label)
+    cycle.run_cycle(wh, tables.feed_pages(spark, folder))
+    return wh, repair.backfill_transactions(wh, _all_pages(spark, folder))
+
+
+def transaction_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cycle, then add the transactions it missed and refresh the summary; returns the added facts."""
+    wh, added = _backfilled(spark, folder, "backfill")
+    jobs.run_gold(wh)
+    return added
+
+
+def fact_status_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the statuses of stored facts up to date with what polls served last; returns the changed rows."""
+    wh = warehouse(spark, folder, "statuses", ("fact_history",))
+    return repair.refresh_statuses(wh, _all_pages(spark, folder))
+
+
+def outage_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Add missed transactions, update statuses and publish the summary; returns it by type and status."""
+    wh, _ = _backfilled(spark, folder, "repair")
+    repair.refresh_statuses(wh, _all_pages(spark, folder))
+    jobs.run_gold(wh)
+    return G.summary_by_status(wh.facts(), wh.raw_table("merchant"))
+
+
 # ---- continuous loads ----------------------------------------------------------------------
 
 def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

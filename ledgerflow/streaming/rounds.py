@@ -112,8 +112,7 @@ def stream_facts(wh: Warehouse, sources: dict[str, str], schemas_ddl: dict[str,
         marks = S.collect_marks(wh.facts())
         new = S.new_fact_rows(rows.where(F.col("kind") == "payin"),
                               rows.where(F.col("kind") == "payout"), marks)
-        batch = wh.next_batch(wh.fact_dir)
-        new.write.mode("overwrite").partitionBy("txn_type").parquet(f"{wh.fact_dir}/batch={batch}")
+        jobs.append_facts(wh, new)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
