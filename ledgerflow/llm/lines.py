@@ -23,6 +23,8 @@ LETTER_EDITS = {16: 1, 32: 2}
 WORD_EDITS = {16: 2, 32: 3, 64: 5, 128: 8}
 #: Texts of this length and more are one class.
 LARGEST_CLASS = 2048
+#: Lines of each key that all others are compared with first.
+LEADERS = 2
 #: Code points that stand for words, all written with four hexadecimal digits.
 WORD_SIGNS = range(0x1000, 0xD800)
 
@@ -73,7 +75,7 @@ def _words(words: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """The distinct lines of each document that are not blank."""
     rows = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    return rows.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
+    return rows.where(F.trim("line") != "")
 
 
 def _odd_parts(parts: Column) -> Column:
@@ -83,45 +85,83 @@ def _odd_parts(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0).cast("long"), turned)
 
 
-def _close_lines(docs: DataFrame) -> DataFrame:
-    """Pairs of distinct lines that few edits turn into one another.
-
-    Keys that only one line has, as most are, are sorted out first, without any
-    texts. The join then compares texts in place, so that lines which share a
-    segment and little else are never written down as pairs.
-    """
-    lines = _lines(docs).where(F.length("line") >= min(LETTER_EDITS)).select("id", "line", F.length("line").alias("length"), F.split("line", " ").alias("split"))
-    lines = lines.select("id", "line", "length", F.size("split").alias("n_words"), _words(F.col("split")).alias("words"))
-    found = F.concat(segment_keys(F.col("line"), F.col("length"), LETTER_EDITS), segment_keys(F.col("words"), F.col("n_words"), WORD_EDITS))
-    keys = lines.select("id", F.explode(found).alias("k")).select("id", "k.key", "k.listed")
-    shared = staged(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("listed").alias("listed"))
-                    .where("listed and least <> most").select("key"), "shared-keys")
-    sharing = staged(keys.join(sent_if_small(shared), "key", "left_semi").distinct(), "key-lines")
-    ids = staged(sharing.select("id").distinct(), "line-ids")
-    texts = staged(_lines(docs).join(sent_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
-    texts = texts.withColumn("words", _words(F.split("line", " ")))
+def _measured(lines: DataFrame) -> DataFrame:
+    """Lines as letters and as words, with what tells quickly that two of them differ too much."""
+    lines = lines.withColumn("words", _words(F.split("line", " ")))
     for column, allowed in (("line", LETTER_EDITS), ("words", WORD_EDITS)):
         letters = F.split(column, "")
         pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.size(letters)), lambda x, y: F.concat(x, F.coalesce(y, F.lit(""))))
         length = F.length(column)
-        texts = texts.withColumns({f"{column}_length": length, f"{column}_edits": _edits(length, allowed),
+        lines = lines.withColumns({f"{column}_length": length, f"{column}_edits": _edits(length, allowed),
                                    f"{column}_letters": _odd_parts(letters), f"{column}_pairs": _odd_parts(pairs)})
-    with_text = staged(sharing.join(texts, "id"), "key-texts")
-    a, b = with_text.where("listed").alias("a"), with_text.alias("b")
+    return lines
+
 
+def _close(a: str, b: str) -> Column:
+    """Whether few edits turn one measured line into another, letter by letter or word by word."""
     def close(column: str) -> Column:
         def turned(part: str) -> Column:
-            return F.bit_count(F.col(f"a.{column}_{part}").bitwiseXOR(F.col(f"b.{column}_{part}")))
+            return F.bit_count(F.col(f"{a}.{column}_{part}").bitwiseXOR(F.col(f"{b}.{column}_{part}")))
 
         # An edit takes away and adds one letter and two pairs of neighbours at most.
-        edits = F.least(f"a.{column}_edits", f"b.{column}_edits")
-        return ((edits > 0) & (F.abs(F.col(f"a.{column}_length") - F.col(f"b.{column}_length")) <= edits)
+        edits = F.least(f"{a}.{column}_edits", f"{b}.{column}_edits")
+        return ((edits > 0) & (F.abs(F.col(f"{a}.{column}_length") - F.col(f"{b}.{column}_length")) <= edits)
                 & (turned("letters") <= 2 * edits) & (turned("pairs") <= 4 * edits)
-                & (F.call_function("levenshtein", F.col(f"a.{column}"), F.col(f"b.{column}"), edits) >= 0))
+                & (F.call_function("levenshtein", F.col(f"{a}.{column}"), F.col(f"{b}.{column}"), edits) >= 0))
+
+    return close("line") | close("words")
+
 
-    # Any two lines find each other both ways.
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (close("line") | close("words"))).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+def _shared_keys(lines: DataFrame) -> DataFrame:
+    """Lines under the keys that they share with others: key, id and whether the line is listed there."""
+    split = F.split("line", " ")
+    found = F.concat(segment_keys(F.col("line"), F.length("line"), LETTER_EDITS), segment_keys(F.col("words"), F.col("n_words"), WORD_EDITS))
+    keys = (lines.where(F.length("line") >= min(LETTER_EDITS)).select("id", "line", F.size(split).alias("n_words"), _words(split).alias("words"))
+            .select("id", F.inline(found)))
+    keys = staged(keys, "line-keys")
+    shared = staged(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("listed").alias("listed"))
+                    .where("listed and least <> most").select("key"), "shared-keys")
+    return staged(keys.join(sent_if_small(shared), "key", "left_semi").groupBy("key", "id").agg(F.bool_or("listed").alias("listed")), "key-lines")
+
+
+def _line_groups(lines: DataFrame) -> DataFrame:
+    """Lines that links of a few edits connect, as node and component.
+
+    Writing down all close pairs of a key would take the square of their number.
+    So each key first compares all its lines with one of them, chosen by hash, and
+    lines that this connects need no more pairs among themselves. A second round
+    chooses from lines outside the group of the first. Only lines that are still
+    apart are then compared with all others of their key.
+    """
+    sharing = _shared_keys(lines)
+    ids = staged(sharing.select("id").distinct(), "line-ids")
+    texts = staged(_measured(lines.select("id", "line").join(sent_if_small(ids), "id", "left_semi")), "line-texts")
+    members, groups = sharing.withColumns({"group": F.col("id"), "outside": F.lit(True)}), None
+    for turn in range(LEADERS):
+        leaders = members.where("outside and listed").groupBy("key").agg(
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("group"))).alias("first"))
+        leaders = leaders.select("key", F.col("first.id").alias("leader"), F.col("first.group").alias("leader_group"))
+        pairs = members.join(leaders, "key").where("group <> leader_group").select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        links = (pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
+                 .where(_close("x", "y")).select("a", "b"))
+        groups = staged(components(links if groups is None else links.union(groups)), "line-groups")
+        of = groups.select(F.col("node").alias("id"), F.col("component"))
+        led = leaders.join(groups, F.col("leader") == F.col("node"), "left").select("key", F.coalesce("component", "leader").alias("led"))
+        members = staged(sharing.join(of, "id", "left").join(led, "key", "left")
+                         .withColumn("group", F.coalesce("component", "id"))
+                         .select("key", "id", "listed", "group", F.coalesce(F.col("group") != F.col("led"), F.lit(False)).alias("outside")),
+                         "grouped-lines")
+
+    # Within a key, pairs of the largest group with itself are settled.
+    largest = (members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    rest = staged(members.join(largest, "key").join(texts, "id"), "lines-apart")
+    a, b = rest.where("group <> largest").alias("a"), rest.alias("b")
+    once = (F.col("b.group") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
+    links = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group")) & once
+                   & (F.col("a.listed") | F.col("b.listed")) & _close("a", "b")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return components(links.union(groups))
 
 
 def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
@@ -136,16 +176,16 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     one lose only lines that they repeat themselves. ``drop_emptied`` leaves out
     documents that had text and have none left.
     """
-    own = docs.select("doc_id", "text").where("doc_id is not null")
-    lines = _lines(own)
-    distinct = staged(lines.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "distinct-lines")
-    close = components(_close_lines(own)).toDF("id", "group")
+    lines = _lines(docs.select("doc_id", "text").where("doc_id is not null"))
+    distinct = staged(lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                      .withColumn("id", F.xxhash64("line")), "distinct-lines")
+    close = _line_groups(distinct).toDF("id", "group")
     firsts = close.join(distinct.select("id", "first"), "id")
     stays = firsts.groupBy("group").agg(F.min(F.struct("first", "id")).alias("stays"))
     near = firsts.join(stays, "group").select("id", (F.col("id") == F.col("stays.id")).alias("stays"))
     repeated = staged(distinct.select("id", "first", "last").join(near, "id", "left").where("first <> last or stays is not null")
                       .select("id", F.when(F.coalesce("stays", F.lit(True)), F.col("first")).alias("only_in")), "repeated-lines")
-    dropped = (lines.select("doc_id", "id").join(repeated, "id").where("only_in is null or doc_id <> only_in")
+    dropped = (lines.select("doc_id", F.xxhash64("line").alias("id")).join(repeated, "id").where("only_in is null or doc_id <> only_in")
                .groupBy("doc_id").agg(F.collect_set("id").alias("ids")).toDF("~doc_id", "~dropped"))
 
     # Blank lines get their place as a mark, so that only others can be equal.
