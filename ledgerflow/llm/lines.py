@@ -78,38 +78,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.trim("line") != "")
 
 
-def _odd_parts(parts: Column) -> Column:
-    """64 bits, each set if an odd number of the parts hash to it: a part more or less turns over one bit."""
-    def turned(bits: Column, part: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(part), F.lit(64)).cast("int")))
-    return F.aggregate(parts, F.lit(0).cast("long"), turned)
-
-
 def _measured(lines: DataFrame) -> DataFrame:
-    """Lines as letters and as words, with what tells quickly that two of them differ too much."""
+    """Lines as letters and as words, with their lengths and the edits these allow."""
     lines = lines.withColumn("words", _words(F.split("line", " ")))
     for column, allowed in (("line", LETTER_EDITS), ("words", WORD_EDITS)):
-        letters = F.split(column, "")
-        pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.size(letters)), lambda x, y: F.concat(x, F.coalesce(y, F.lit(""))))
         length = F.length(column)
-        lines = lines.withColumns({f"{column}_length": length, f"{column}_edits": _edits(length, allowed),
-                                   f"{column}_letters": _odd_parts(letters), f"{column}_pairs": _odd_parts(pairs)})
+        lines = lines.withColumns({f"{column}_length": length, f"{column}_edits": _edits(length, allowed)})
     return lines
 
 
 def _close(a: str, b: str) -> Column:
     """Whether few edits turn one measured line into another, letter by letter or word by word."""
     def close(column: str) -> Column:
-        def turned(part: str) -> Column:
-            return F.bit_count(F.col(f"{a}.{column}_{part}").bitwiseXOR(F.col(f"{b}.{column}_{part}")))
-
-        # An edit takes away and adds one letter and two pairs of neighbours at most.
         edits = F.least(f"{a}.{column}_edits", f"{b}.{column}_edits")
         return ((edits > 0) & (F.abs(F.col(f"{a}.{column}_length") - F.col(f"{b}.{column}_length")) <= edits)
-                & (turned("letters") <= 2 * edits) & (turned("pairs") <= 4 * edits)
                 & (F.call_function("levenshtein", F.col(f"{a}.{column}"), F.col(f"{b}.{column}"), edits) >= 0))
 
-    return close("line") | close("words")
+    return close("words") | close("line")
 
 
 def _shared_keys(lines: DataFrame) -> DataFrame:
@@ -130,8 +115,9 @@ def _line_groups(lines: DataFrame) -> DataFrame:
     Writing down all close pairs of a key would take the square of their number.
     So each key first compares all its lines with one of them, chosen by hash, and
     lines that this connects need no more pairs among themselves. A second round
-    chooses from lines outside the group of the first. Only lines that are still
-    apart are then compared with all others of their key.
+    chooses from lines outside the group of the first. Lines that are still apart
+    then look for one close line in the largest group of their key, and only those
+    that find none are compared with each other.
     """
     sharing = _shared_keys(lines)
     ids = staged(sharing.select("id").distinct(), "line-ids")
@@ -157,11 +143,15 @@ def _line_groups(lines: DataFrame) -> DataFrame:
     largest = (members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
                .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
     rest = staged(members.join(largest, "key").join(texts, "id"), "lines-apart")
-    a, b = rest.where("group <> largest").alias("a"), rest.alias("b")
-    once = (F.col("b.group") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
-    links = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group")) & once
-                   & (F.col("a.listed") | F.col("b.listed")) & _close("a", "b")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    return components(links.union(groups))
+    key = (F.col("a.key") == F.col("b.key")) & (F.col("a.listed") | F.col("b.listed"))
+    others = rest.where("group <> largest")
+    # One close line is enough to join the largest group, which is named after one of its lines.
+    joining = staged(others.alias("a").join(rest.where("group = largest").alias("b"), key & _close("a", "b"), "left_semi")
+                     .select("id", "largest").distinct(), "joining-lines")
+    others = others.join(joining.select("id", F.lit(True).alias("joins")).distinct(), "id", "left")
+    a, b = others.where("joins is null").alias("a"), others.alias("b")
+    links = a.join(b, key & (F.col("a.group") != F.col("b.group")) & (F.col("b.joins").isNotNull() | (F.col("a.id") < F.col("b.id"))) & _close("a", "b"))
+    return components(links.select("a.id", "b.id").toDF("a", "b").union(joining).union(groups))
 
 
 def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
