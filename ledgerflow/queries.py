@@ -437,6 +437,12 @@ def raw_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         tables.payins(spark, folder), tables.payouts(spark, folder), tables.fact_history(spark, folder))
 
 
+def merchant_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening balance, pay-ins, pay-outs and closing balance of each merchant, currency and month."""
+    prepare(spark)
+    return RV.merchant_statement(tables.payins(spark, folder), tables.payouts(spark, folder))
+
+
 # ---- relational database publishing --------------------------------------------------------
 
 def summary_jdbc_round_trip(spark: SparkSession, folder: str,
