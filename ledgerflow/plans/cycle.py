@@ -27,10 +27,11 @@ def poll_rounds(pages: DataFrame) -> DataFrame:
     return polls.withColumn("round", F.dense_rank().over(w))
 
 
-def pages_of_round(pages: DataFrame, rounds: DataFrame, k: int) -> DataFrame:
-    """Landed pages of the polls in round k (a semi-join with one row per poll)."""
-    polls = rounds.where(F.col("round") == k).select("feed", "poll_id")
-    return pages.join(polls, ["feed", "poll_id"], "left_semi")
+def write_rounds(pages: DataFrame, path: str) -> int:
+    """Write landed pages in one pass, a folder ``round=<k>`` for each poll round; returns how many there are."""
+    rounds = poll_rounds(pages).checkpoint()
+    pages.join(rounds, ["feed", "poll_id"]).write.mode("overwrite").partitionBy("round").parquet(path)
+    return rounds.agg(F.max("round")).first()[0] or 0
 
 
 def mark_losses(wh: Warehouse, batch: int, marks: dict) -> DataFrame:
@@ -61,11 +62,10 @@ def run_round(wh: Warehouse, round_pages: DataFrame, record_losses: bool = False
 
 def run_cycle(wh: Warehouse, pages: DataFrame, record_losses: bool = False) -> DataFrame:
     """Run every poll round in order; returns the summary published last."""
-    rounds = poll_rounds(pages).checkpoint()
-    n = rounds.agg(F.max("round")).first()[0] or 0
+    path = f"{wh.root}/staging/rounds"
     summary = wh.published_summary()
-    for k in range(1, n + 1):
-        summary = run_round(wh, pages_of_round(pages, rounds, k), record_losses)
+    for k in range(1, write_rounds(pages, path) + 1):
+        summary = run_round(wh, wh.spark.read.schema(schemas.FEED_PAGES).parquet(f"{path}/round={k}"), record_losses)
     return summary
 
 

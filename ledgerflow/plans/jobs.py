@@ -36,12 +36,11 @@ def _append(wh: Warehouse, batch: int, rows: DataFrame, runs: DataFrame, created
     """
     spark = wh.spark
     names = sorted({c for t in wh.raw_columns().values() for c in t.names} | {"id"} | {c for cs in created.values() for c in cs})
-    spark.createDataFrame([(k, c) for k, cs in created.items() for c in cs], COLUMN_SCHEMA).coalesce(1).write.mode(
-        "overwrite").parquet(f"{wh.column_dir}/batch={batch}")
-    (rows.withColumn("batch_id", F.lit(batch).cast("long"))
-     .select(*RAW_SCHEMA.names, F.struct(*[F.col("fields")[c].alias(c) for c in names]).alias("fields"))
-     .write.mode("overwrite").partitionBy("kind")
-     .parquet(f"{wh.raw_dir}/batch={batch}"))
+    columns = spark.createDataFrame([(k, c) for k, cs in created.items() for c in cs], COLUMN_SCHEMA)
+    wh.write_batch(columns.coalesce(1), wh.column_dir, batch)
+    rows = rows.withColumn("batch_id", F.lit(batch).cast("long")).select(
+        *RAW_SCHEMA.names, F.struct(*[F.col("fields")[c].alias(c) for c in names]).alias("fields"))
+    wh.write_batch(rows, wh.raw_dir, batch, "kind")
     if on_rows_written is not None:
         on_rows_written(batch)
 
@@ -74,7 +73,7 @@ def save_progress(wh: Warehouse, batch: int, runs: DataFrame, written: DataFrame
         .select(F.col("feed").alias("source_name"), F.coalesce("last_processed_ts", eventtime.epoch()).alias("last_processed_ts"),
                 F.lit(batch).cast("long").alias("batch_id"))
     )
-    moved.coalesce(1).write.mode("overwrite").parquet(f"{wh.cursor_dir}/batch={batch}")
+    wh.write_batch(moved.coalesce(1), wh.cursor_dir, batch)
     return report
 
 
@@ -82,9 +81,9 @@ def register_feeds(wh: Warehouse, feeds: DataFrame) -> None:
     """Save a cursor at the epoch for every feed that never had one."""
     known = wh.cursor_state().select(F.col("source_name").alias("feed"))
     batch = wh.next_batch(wh.cursor_dir)
-    (feeds.select("feed").distinct().join(known, "feed", "left_anti")
-     .select(F.col("feed").alias("source_name"), eventtime.epoch().alias("last_processed_ts"), F.lit(batch).cast("long").alias("batch_id"))
-     .coalesce(1).write.mode("overwrite").parquet(f"{wh.cursor_dir}/batch={batch}"))
+    new = feeds.select("feed").distinct().join(known, "feed", "left_anti").select(
+        F.col("feed").alias("source_name"), eventtime.epoch().alias("last_processed_ts"), F.lit(batch).cast("long").alias("batch_id"))
+    wh.write_batch(new.coalesce(1), wh.cursor_dir, batch)
 
 
 def _strict_columns(wh: Warehouse) -> dict[str, list[str]]:
@@ -160,8 +159,7 @@ def run_silver(wh: Warehouse) -> DataFrame:
 def append_facts(wh: Warehouse, new: DataFrame) -> DataFrame:
     """Append rows to the fact table as one batch; returns them as stored."""
     batch = wh.next_fact_batch()
-    path = f"{wh.fact_dir}/batch={batch}"
-    new.write.mode("overwrite").partitionBy("txn_type").parquet(path)
+    path = wh.write_batch(new, wh.fact_dir, batch, "txn_type")
     return (wh.spark.read.schema(schemas.FACT).option("basePath", path).parquet(path)
             .select(*schemas.FACT.fieldNames()))
 
@@ -184,5 +182,5 @@ def raw_rows_of_kind(wh: Warehouse, kind: str) -> DataFrame:
 
 
 def committed_raw_batches(wh: Warehouse) -> list[int]:
-    """Raw batch numbers whose cursor rows were saved."""
+    """Raw batch numbers whose cursor rows were saved, since the last compaction."""
     return batch_numbers(wh.spark, wh.cursor_dir)

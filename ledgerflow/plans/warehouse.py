@@ -63,17 +63,39 @@ def batch_numbers(spark: SparkSession, table_dir: str, committed_only: bool = Tr
     return sorted(out)
 
 
+def folded_dir(table_dir: str) -> str:
+    """Where compaction keeps a table's earlier batches: ``batch=<n>`` holds all up to number n."""
+    return f"{table_dir}_folded"
+
+
+def last_batch(spark: SparkSession, table_dir: str) -> int:
+    """The number of a table's latest committed batch, folded or not; 0 without any."""
+    return max([0, *batch_numbers(spark, table_dir), *batch_numbers(spark, folded_dir(table_dir))])
+
+
+def read_folded(spark: SparkSession, table_dir: str, schema: T.StructType, since: int = 0) -> tuple[DataFrame | None, int]:
+    """The folded batches of a table (None if there are none after ``since``) and the number they reach to."""
+    folded = [n for n in batch_numbers(spark, folded_dir(table_dir)) if n > since]
+    if not folded:
+        return None, since
+    path = f"{folded_dir(table_dir)}/batch={folded[-1]}"
+    return spark.read.schema(schema).parquet(path).select(*schema.names).withColumn("batch", F.lit(folded[-1])), folded[-1]
+
+
 def read_batches(spark: SparkSession, table_dir: str, columns: list[str],
-                 empty_schema: T.StructType, since: int = 0) -> DataFrame:
-    """Committed batches of a table after ``since``, with a ``batch`` column (empty frame if none)."""
+                 empty_schema: T.StructType, since: int = 0, folded: bool = True) -> DataFrame:
+    """Committed batches of a table after ``since``, with a ``batch`` column (empty frame if none).
+
+    ``folded`` tells whether those that compaction has folded come along.
+    """
+    earlier, since = read_folded(spark, table_dir, empty_schema, since)
     nums = [n for n in batch_numbers(spark, table_dir) if n > since]
-    if not nums:
-        return spark.createDataFrame(
-            [], T.StructType(empty_schema.fields + [T.StructField("batch", T.IntegerType())]))
     schema = T.StructType(empty_schema.fields + [T.StructField("batch", T.IntegerType())])
-    return (spark.read.schema(schema).option("basePath", table_dir)
-            .parquet(*[f"{table_dir}/batch={n}" for n in nums])
-            .select(*columns, "batch"))
+    rows = (spark.read.schema(schema).option("basePath", table_dir).parquet(*[f"{table_dir}/batch={n}" for n in nums])
+            if nums else None)
+    if earlier is not None and folded:
+        rows = earlier if rows is None else earlier.unionByName(rows)
+    return (spark.createDataFrame([], schema) if rows is None else rows).select(*columns, "batch")
 
 
 @dataclass
@@ -87,6 +109,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: dict[str, DataFrame] = field(default_factory=dict)
+    #: Batch folders written through this object, which alone compaction may remove.
+    own: set[str] = field(default_factory=set)
 
     # ---- locations -------------------------------------------------------
     @property
@@ -122,8 +146,22 @@ class Warehouse:
 
         An uncommitted folder with that number is overwritten by the write.
         """
-        done = batch_numbers(self.spark, table_dir)
-        return (done[-1] + 1) if done else 1
+        return last_batch(self.spark, table_dir) + 1
+
+    def write_batch(self, rows: DataFrame, table_dir: str, batch: int, *partition_by: str) -> str:
+        """Write one batch of a table; returns its folder."""
+        path = f"{table_dir}/batch={batch}"
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        self.own.add(path)
+        return path
+
+    def remove_own(self, path: str) -> None:
+        """Remove a batch folder that this object has written; any other stays."""
+        if path in self.own:
+            fs, p = _hadoop_path(self.spark, path)
+            fs.delete(p, True)
+            self.own.discard(path)
 
     # ---- cursor state ----------------------------------------------------
     def appended_cursor_rows(self) -> DataFrame:
@@ -165,10 +203,13 @@ class Warehouse:
         names = sorted({c for table in self.raw_columns().values() for c in table.names})
         fields = T.StructType([T.StructField(c, T.StringType()) for c in names])
         schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("fields", fields)])
-        raw = read_batches(self.spark, self.raw_dir, schema.names, schema)
+        raw = read_batches(self.spark, self.raw_dir, schema.names, schema, folded=False)
         commits = self.appended_cursor_rows().select(
             F.col("source_name").alias("feed"), "batch_id").distinct()
-        return raw.join(commits, ["feed", "batch_id"], "left_semi")
+        raw = raw.join(commits, ["feed", "batch_id"], "left_semi").select(*schema.names, "batch")
+        # Only committed rows are ever folded.
+        folded, _ = read_folded(self.spark, self.raw_dir, schema)
+        return raw if folded is None else folded.unionByName(raw)
 
     def appended_rows(self, kind: str, columns: T.StructType, *keys: str) -> DataFrame:
         """Committed raw rows of one kind in the types of ``columns``, after the given key columns."""
@@ -195,7 +236,7 @@ class Warehouse:
     # ---- facts -------------------------------------------------------------
     def next_fact_batch(self) -> int:
         """The number of the next batch or version of the fact table."""
-        return max([0, *batch_numbers(self.spark, self.fact_dir), *batch_numbers(self.spark, self.fact_version_dir)]) + 1
+        return max(last_batch(self.spark, self.fact_dir), last_batch(self.spark, self.fact_version_dir)) + 1
 
     def facts(self) -> DataFrame:
         """The fact table: its latest whole version, or its starting rows, plus the batches committed since."""

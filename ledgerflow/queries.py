@@ -19,7 +19,7 @@ from ledgerflow.operators import reviews as RV
 from ledgerflow.operators import monitoring as M
 from ledgerflow.operators import records as R
 from ledgerflow.operators import silver as S
-from ledgerflow.plans import configured, cycle, jobs, repair
+from ledgerflow.plans import compaction, configured, cycle, jobs, repair
 from ledgerflow.streaming import rounds as ST
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.session import new_run_dir, prepare
@@ -328,6 +328,14 @@ def merchant_etl_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return cycle.run_cycle(wh, tables.feed_pages(spark, folder))
 
 
+def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cycle, fold the batches it left into few, and return the fact table."""
+    wh = warehouse(spark, folder, "compaction")
+    cycle.run_cycle(wh, tables.feed_pages(spark, folder))
+    compaction.compact(wh)
+    return wh.facts()
+
+
 def cycle_mark_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cycle and list transactions raw-loaded at or before their fact mark."""
     wh = warehouse(spark, folder, "cycle-losses")

@@ -28,13 +28,10 @@ def land_rounds(pages: DataFrame, landing: str) -> int:
     This is the layout a live fetch produces: the pages of each poll round
     under ``pages/round=k``, then a marker file under ``markers/round=k``.
     """
-    rounds = cycle.poll_rounds(pages).checkpoint()
-    n = rounds.agg(F.max("round")).first()[0] or 0
+    n = cycle.write_rounds(pages, f"{landing}/pages")
     for k in range(1, n + 1):
-        cycle.pages_of_round(pages, rounds, k).write.mode("overwrite").parquet(
-            f"{landing}/pages/round={k}")
-        (rounds.where(F.col("round") == k).coalesce(1)
-         .write.mode("overwrite").json(f"{landing}/markers/round={k}"))
+        polls = pages.sparkSession.read.schema(FEED_PAGES).parquet(f"{landing}/pages/round={k}").select("feed", "poll_id").distinct()
+        polls.withColumn("round", F.lit(k)).coalesce(1).write.mode("overwrite").json(f"{landing}/markers/round={k}")
     return n
 
 
