@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerflow.llm.wordhash import runs, words_of
 from ledgerflow.sources.tables import read_table
@@ -106,6 +107,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = -(-size // BLOCK_CHARACTERS) or 1
     id_kind, item_kind = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType.simpleString()
+    item_arrow = to_arrow_type(benchmark.schema["item_id"].dataType)
     schema = f"doc_id {id_kind.simpleString()}, item_id {item_kind}, coverage double, tiles array<array<int>>"
 
     def search(passages) -> DataFrame:
@@ -126,7 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                             covered.append(total / len(known.words[number]))
                             found.append([list(t) for t in sorted(best)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(item, pa.int64()), pa.array(covered, pa.float64()),
+                    [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(item, item_arrow), pa.array(covered, pa.float64()),
                      pa.array(found, pa.list_(pa.list_(pa.int32())))], ["doc_id", "item_id", "coverage", "tiles"])
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)

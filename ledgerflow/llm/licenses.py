@@ -7,7 +7,7 @@ closer look, where a pattern that allows ``k`` errors decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -65,13 +65,24 @@ class Notice:
                     yield m.start(), done, sum(m.fuzzy_counts)
 
 
+def word_numbers(words: bytes, starts: Iterable[int]) -> Iterator[int]:
+    """How many blanks stand before each of these ascending places."""
+    number = last = 0
+    for start in starts:
+        number += words.count(b" ", last, start)
+        last = start
+        yield number
+
+
 def exact_places(words: bytes, phrase: str) -> Iterator[int]:
     """Every word number at which the phrase's words follow one another."""
     padded, wanted = b" " + words + b" ", b" " + phrase.encode() + b" "
     at = padded.find(wanted)
+    starts = []
     while at >= 0:
-        yield padded.count(b" ", 0, at)
+        starts.append(at)
         at = padded.find(wanted, at + 1)
+    return word_numbers(padded, starts)
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
@@ -93,8 +104,9 @@ def find_notices(docs: DataFrame) -> DataFrame:
                 rows = [(label, w, 0, 1.0, True) for p, label in EXACT.items() for w in exact_places(words, p)]
                 known = {(r[0], r[1]) for r in rows}
                 for notice in notices:
-                    for start, _, errors in notice.search(words):
-                        key = (notice.label, words.count(b" ", 0, start))
+                    near = list(notice.search(words))
+                    for word, (_, _, errors) in zip(word_numbers(words, (n[0] for n in near)), near):
+                        key = (notice.label, word)
                         if key not in known:
                             rows.append((*key, errors, 1 - errors / notice.length, False))
                 n_words.append(len(split))

@@ -60,7 +60,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data, by kind and then start."""
     spans = [("email", a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = _digits(m[0])

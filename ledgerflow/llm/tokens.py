@@ -46,10 +46,11 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.max_words = max_words
+        # Texts in which one of these stands are encoded as a whole: it is one token wherever it is.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
         self.spaced_out = False
 
@@ -91,6 +92,8 @@ class WordEncoder(dict):
         """Ids of one text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if any(t in text for t in self.added):
+            return self._whole(text)
         first, *rest = text.split(" ")
         self.spaced_out = False
         ids = b"".join(map(self.__getitem__, rest))

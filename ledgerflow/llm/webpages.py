@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,8 +27,10 @@ from ledgerflow.sources.tables import read_table
 
 PAGES_TOGETHER = 64
 LEAST_PAGES = 6
+#: Elements further inside than this count as part of the one around them, as browsers do it.
+DEEPEST = 512
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
@@ -53,6 +55,9 @@ _ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb
 _TEXT_TAGS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6".split())
 
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
 @dataclass
 class Piece:
     """Text directly inside one place of a page."""
@@ -72,6 +77,7 @@ Token = tuple[tuple[str, ...], str | None]
 def parse(source: str) -> Page:
     """The texts and start tags of a page, with places counted over both."""
     pieces, tags, open_, block, at = [], [], [], 0, 0
+    too_deep: Counter[str] = Counter()
 
     def text(part: str) -> None:
         if part and not part.isspace():
@@ -92,6 +98,9 @@ def parse(source: str) -> Page:
         if name == "br" and pieces:
             pieces[-1].text += " "
         if m[1]:
+            if too_deep[name]:
+                too_deep[name] -= 1
+                continue
             kinds = [o.split(".")[0] for o in open_]
             if name in kinds:
                 del open_[len(kinds) - 1 - kinds[::-1].index(name):]
@@ -109,7 +118,10 @@ def parse(source: str) -> Page:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in _VOID and not m[3].rstrip().endswith("/"):
-            open_.append(tags[-1][1][-1])
+            if len(open_) < DEEPEST:
+                open_.append(tags[-1][1][-1])
+            else:
+                too_deep[name] += 1
     return pieces, tags
 
 
@@ -250,14 +262,26 @@ def _nests(starts: np.ndarray, ends: np.ndarray, frame: np.ndarray) -> bool:
 
 
 def main_text(page: Page, fixed: set[Token], marked: bool) -> str:
-    """The article's blocks, one a line, without those that the template fixes."""
+    """The article's blocks, one a line, without those that the template fixes.
+
+    A fixed heading stays if the page's own text follows it, as under "Introduction".
+    """
     blocks: dict[int, list[Piece]] = defaultdict(list)
     others = other_parts(page[0], fixed)
     for p in page[0]:
         if (_in_article(p.path) or not marked) and not _aside(p.path, marked) and others.isdisjoint(named_parts(p.path)):
             blocks[p.block].append(p)
     # Fixed words beside a page's own are part of its sentences.
-    own = (b for b in blocks.values() if not all(_token(p) in fixed for p in b))
+    own, headings = [], []
+    for b in blocks.values():
+        level = next((i for i, e in enumerate(b[0].path) if e.split(".")[0] in _HEADINGS), None)
+        if not all(_token(p) in fixed for p in b):
+            own += [h for h, around in headings if b[0].path[:len(around)] == around] + [b]
+            headings = []
+        elif level is None:
+            headings = []
+        else:
+            headings.append((b, b[0].path[:level]))
     return "\n".join(filter(None, (" ".join("".join(p.text for p in b).split()) for b in own)))
 
 

@@ -126,6 +126,16 @@ def test_leaks_are_found_in_any_order(spark):
     assert [(r.doc_id, r.item_id, r.coverage, len(r.tiles)) for r in rows] == [(len(ODD), 5, 1.0, 2)]
 
 
+def test_benchmark_items_may_have_text_ids(spark):
+    items = spark.createDataFrame([("q-1", prose(20, 6))], "item_id string, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmarks.find_leaks(table(spark, [prose(20, 6), ""]), items).collect()] == [(0, "q-1")]
+
+
+def test_place_of_each_of_many_notices():
+    words = b"a " + b"cc by nc " * 20_000
+    assert list(licenses.exact_places(words.strip(), "cc by nc")) == list(range(1, 60_000, 3))
+
+
 def test_license_notices(spark):
     texts = [*ODD, "Used under the MIT License, or Apache-License version 2!", "under teh mit license", "GNU General Public License, version 3"]
     got = {r.doc_id: r for r in licenses.find_notices(table(spark, texts)).collect()}
@@ -142,6 +152,11 @@ def test_personal_data_patterns_follow_their_definitions():
     assert [text[a:b] for k, a, b in got if k != "email"] == ["1.2.3.4", "4111 1111-1111 1111", "+1 (456) 555-2186"]
 
 
+def test_very_long_numbers_are_no_fault():
+    zeros = "0" * 5000
+    assert pii.pattern_spans(f"{zeros}.{zeros}1.2.3") == [("ip", 0, 10006)] and not pii.pattern_spans(f"1{zeros}.1.2.3")
+
+
 def test_character_model_adds_other_spellings(spark):
     """Invented contacts; the model trains on them and finds one written differently."""
     rng = np.random.default_rng(8)
@@ -188,16 +203,28 @@ def test_template_text_inside_articles_goes(spark):
                             for i in range(9)}
 
 
-def test_names_inside_articles_need_a_second_sign():
-    def texts(*sources):
-        pages = [webpages.parse(s) for s in sources]
-        fixed = webpages.template_texts(pages, True)
-        return [webpages.main_text(p, fixed, webpages.marks_article(p)) for p in pages]
+def extracted(*sources):
+    pages = [webpages.parse(s) for s in sources]
+    fixed = webpages.template_texts(pages, True)
+    return [webpages.main_text(p, fixed, webpages.marks_article(p)) for p in pages]
 
+
+def test_headings_that_articles_share_stay():
+    got = extracted(*(f"<article><h2>Introduction</h2><p>{prose(20, 900 + i)}</p><div>Read on</div><h2>More</h2></article>" for i in range(8)))
+    assert got == [f"Introduction\n{prose(20, 900 + i)}" for i in range(8)]
+
+
+def test_stray_quotes_and_deep_pages():
+    assert extracted("<article><p title=Bob's>Text</p><p title='a > b'>more</p></article>", "<article><p>a" + "<i x='" * 8000) == ["Text\nmore", "a"]
+    deep = "<article>" + "<div>" * 5000 + "inside" + "</div>" * 5000 + "<p>after</p></article>no"
+    assert extracted(deep) == ["inside\nafter"]
+
+
+def test_names_inside_articles_need_a_second_sign():
     article = ("<article><div class=post-header><h1>Head</h1></div><h2 id=related-work>Related work</h2><p id=search>Text</p>"
                "<section id=search><p>How to search</p></section><div class=share><a>Send</a></div></article>")
-    assert texts(article) == ["Head\nRelated work\nText\nHow to search"]
-    assert texts(*(f"<article><p>{prose(20, 800 + i)}</p><div class=comments><h3>Comments</h3><p>{prose(3, 820 + i)}</p></div></article>"
+    assert extracted(article) == ["Head\nRelated work\nText\nHow to search"]
+    assert extracted(*(f"<article><p>{prose(20, 800 + i)}</p><div class=comments><h3>Comments</h3><p>{prose(3, 820 + i)}</p></div></article>"
                    for i in range(8))) == [prose(20, 800 + i) for i in range(8)]
 
 

@@ -18,7 +18,6 @@ TEXTS = ["", None, " a  b ", "a \n b\n\n c\t\t d ", "don't stop. Größe, été!
 @pytest.fixture(scope="module")
 def library():
     t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
@@ -28,7 +27,7 @@ def docs(spark, texts=TEXTS):
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(alphabet=st.sampled_from(list("ab  \n\t'.,!-1é日 ĠZ<|>_")), max_size=30))
+@given(text=st.lists(st.sampled_from([*"ab  \n\t'.,!-1é日 ĠZ<|>_", "<|endoftext|>"]), max_size=30).map("".join))
 def test_parts_give_the_ids_of_the_whole_text(text):
     encoder = _encoder()
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
