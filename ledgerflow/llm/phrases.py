@@ -8,12 +8,13 @@ passes over the texts find and count these without ever listing the rest:
    Misra-Gries summary, which holds a bounded number of hashes. Whenever it grows
    too large, all its counts shrink by the same amount and those at zero go. With
    more room than the partition's runs divided by the threshold, they shrink by
-   less than the threshold in total, so every frequent run is still there.
-2. Each portion gets back those of its own hashes that a summary still holds, and
-   counts the runs behind them exactly, by their words.
+   less than the threshold in total, so every frequent run is still there. The
+   partition then adds up the exact counts of the hashes that are left.
+2. Each frequent hash goes back to one of the portions that hold it, which looks
+   up its words. So every frequent run is written once, not once a portion.
 
-No task holds more than one portion or one summary, and no list of phrases is
-sent to all tasks.
+Runs are told apart by 64 bits of hash. No task holds more than one portion or
+one partition, and no list of phrases is sent to all tasks.
 """
 
 from __future__ import annotations
@@ -90,16 +91,16 @@ class Runs:
 
 
 class Summary:
-    """A Misra-Gries summary of sorted 32-bit hashes that holds ``room`` of them."""
+    """A Misra-Gries summary of sorted hashes that holds ``room`` of them."""
 
     def __init__(self, room: int):
         self.room, self.shrunk = room, 0
-        self.hashes, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.hashes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def merge(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Add sorted distinct hashes with their counts."""
         place = np.searchsorted(self.hashes, hashes)
-        held = np.append(self.hashes, np.uint32(0))[place] == hashes
+        held = np.append(self.hashes, np.uint64(0))[place] == hashes
         held &= place < len(self.hashes)
         self.counts[place[held]] += counts[held]
         self.hashes = np.insert(self.hashes, place[~held], hashes[~held])
@@ -122,6 +123,15 @@ def _in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as all their first bytes, then all second ones and so on: the highest hardly change, so they compress."""
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _portions(docs: DataFrame) -> DataFrame:
     """Texts with their language and a portion of about ``PORTION_TEXT`` characters of it."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
@@ -130,60 +140,75 @@ def _portions(docs: DataFrame) -> DataFrame:
         "lang", F.pmod(F.xxhash64("doc_id", "text"), F.col("portions")).alias("portion"), F.xxhash64("lang").alias("seed"), "text")
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """How often every run of 1 to ``LONGEST`` words occurs in its language, if at least ``least`` times.
+def frequent_runs(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """Every run of 1 to ``LONGEST`` words that occurs at least ``least`` times in its language, once.
 
-    Returns lang, phrase (words with one blank between them) and f. The empty
-    phrase stands for all words of a language.
+    Returns lang, phrase (words with one blank between them) and f. Each portion
+    adds an empty phrase with the number of its words.
     """
     portions = _portions(docs)
     n_runs = LONGEST * (docs.agg(F.sum(F.length("text"))).first()[0] or 0) / 6
     bits = max(0, int(np.ceil(np.log2(max(n_runs, 1) / PARTITION_RUNS))))
-    unused = np.uint64(32 - bits)
 
     def count(portion: pa.Table) -> pa.Table:
-        """Distinct hashes of a portion, by hash partition: its bits come first, 32 more follow."""
+        """Distinct hashes of a portion, by hash partition: the first bits tell which."""
         runs = Runs(portion.column("text").combine_chunks(), portion.column("seed")[0].as_py())
-        hashes, counts = np.unique(runs.hashes >> unused, return_counts=True)
-        ends = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(32))
+        hashes, counts = np.unique(runs.hashes, return_counts=True)
+        ends = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
         parts = list(zip(range(1 << bits), ends, [*ends[1:], len(hashes)]))
-        low = hashes.astype(np.uint32)
         return pa.table({
             "lang": pa.array([portion.column("lang")[0].as_py()] * len(parts), pa.string()),
             "portion": pa.array([portion.column("portion")[0].as_py()] * len(parts), pa.int64()),
             "part": pa.array([p for p, _, _ in parts], pa.int32()),
-            "hashes": pa.array([low[a:b].tobytes() for _, a, b in parts], pa.binary()),
+            "hashes": pa.array([_packed(hashes[a:b]) for _, a, b in parts], pa.binary()),
             "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in parts], pa.binary())})
 
-    def summarise(part: pa.Table) -> pa.Table:
-        """The hashes of each portion that may be frequent."""
-        hashes = [np.frombuffer(h.as_buffer(), np.uint32) for h in part.column("hashes")]
-        counts = [np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in part.column("counts")]
+    def add_up(part: pa.Table) -> pa.Table:
+        """The frequent hashes with their counts, each for one portion drawn from those that hold it."""
+        hashes = part.column("hashes")
+        counts = [np.frombuffer(c.as_buffer(), np.uint32) for c in part.column("counts")]
         summary = Summary(SHRINKAGE * sum(int(c.sum()) for c in counts) // least + 1)
         for h, c in zip(hashes, counts):
-            summary.merge(h, c)
-        frequent = summary.may_reach(least)
-        first = np.uint64(part.column("part")[0].as_py()) << np.uint64(32)
-        found = pa.array([(h[_in(h, frequent)].astype(np.uint64) | first).tobytes() for h in hashes], pa.binary())
-        return pa.table({"lang": part.column("lang"), "portion": part.column("portion"), "frequent": found})
-
-    def recount(portion: pa.Table, found: pa.Table) -> pa.Table:
-        """Exact counts within a portion."""
+            summary.merge(_unpacked(h), c)
+        left = summary.may_reach(least)
+        total, holder, highest = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64), np.zeros(len(left), np.uint64)
+        for i, (h, c) in enumerate(zip(hashes, counts)):
+            h = _unpacked(h)
+            held = np.flatnonzero(_in(h, left))
+            at, draw = np.searchsorted(left, h[held]), mixed(h[held] + np.uint64(i))
+            total[at] += c[held]
+            wins = draw >= highest[at]
+            holder[at[wins]], highest[at[wins]] = i, draw[wins]
+        frequent = np.flatnonzero(total >= least)
+        frequent = frequent[np.argsort(holder[frequent], kind="stable")]
+        shares = np.split(frequent, np.searchsorted(holder[frequent], np.arange(1, len(counts))))
+        return pa.table({"lang": part.column("lang"), "portion": part.column("portion"),
+                         "frequent": pa.array([left[s].tobytes() for s in shares], pa.binary()),
+                         "totals": pa.array([total[s].tobytes() for s in shares], pa.binary())})
+
+    def look_up(portion: pa.Table, found: pa.Table) -> pa.Table:
+        """The words behind a portion's share of the frequent hashes."""
         if not portion.num_rows:
             return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "f": pa.array([], pa.int64())})
         runs = Runs(portion.column("text").combine_chunks(), portion.column("seed")[0].as_py())
-        frequent = np.sort(np.frombuffer(b"".join(found.column("frequent").to_pylist()), np.uint64))
-        at = np.flatnonzero(_in(runs.hashes >> unused, frequent))
-        _, first, counts = np.unique(runs.hashes[at], return_index=True, return_counts=True)
+        frequent = np.frombuffer(b"".join(found.column("frequent").to_pylist()), np.uint64)
+        totals = np.frombuffer(b"".join(found.column("totals").to_pylist()), np.int64)
+        order = np.argsort(frequent)
+        at = np.flatnonzero(_in(runs.hashes, frequent[order]))
+        _, first = np.unique(runs.hashes[at], return_index=True)
         phrases = ["", *map(runs.phrase, at[first])]
         return pa.table({"lang": pa.array([portion.column("lang")[0].as_py()] * len(phrases), pa.string()),
-                         "phrase": pa.array(phrases, pa.string()), "f": pa.array([len(runs.starts), *counts], pa.int64())})
+                         "phrase": pa.array(phrases, pa.string()), "f": pa.array([len(runs.starts), *totals[order]], pa.int64())})
 
     keys = ["lang", "portion"]
     found = staged(portions.groupBy(*keys).applyInArrow(count, "lang string, portion long, part int, hashes binary, counts binary")
-                   .groupBy("part").applyInArrow(summarise, "lang string, portion long, frequent binary"), "frequent-hashes")
-    counted = portions.groupBy(*keys).cogroup(found.groupBy(*keys)).applyInArrow(recount, "lang string, phrase string, f long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
+                   .groupBy("part").applyInArrow(add_up, "lang string, portion long, frequent binary, totals binary"), "frequent-hashes")
+    return portions.groupBy(*keys).cogroup(found.groupBy(*keys)).applyInArrow(look_up, "lang string, phrase string, f long")
+
+
+def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """The frequent runs of each language; the empty phrase stands for all its words."""
+    return frequent_runs(docs, least).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def _parts(shortest: int) -> Column:

@@ -64,6 +64,13 @@ def test_small_portions_and_summaries_lose_nothing(spark, monkeypatch):
     assert check(spark, texts(), least=25)
 
 
+def test_portions_write_each_frequent_run_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PORTION_TEXT", 2000)
+    docs = spark.createDataFrame([(i, "en", "one two three. " * 20) for i in range(50)], "doc_id long, lang string, text string")
+    rows = [r for r in phrases.frequent_runs(docs).collect() if r.phrase]
+    assert sorted((r.phrase, r.f) for r in rows) == [(p, 1000) for p in ("one", "one two", "one two three", "three", "two", "two three")]
+
+
 def test_summary_keeps_what_is_frequent():
     stream = np.random.default_rng(1).zipf(1.3, 20_000).astype(np.uint32)
     summary = phrases.Summary(len(stream) // 50 + 1)
