@@ -34,7 +34,7 @@ def _edits(length: Column, allowed: dict[int, int]) -> Column:
     return F.coalesce(*[F.when(length >= least, k) for least, k in sorted(allowed.items(), reverse=True)], F.lit(0))
 
 
-def _places(least: int, edits: int) -> list[str]:
+def _places(least: int, edits: int, by_word: bool) -> list[str]:
     """Where texts from a length on have their segments, and where else another text can have the same.
 
     The later half is counted from the end, so that texts of any length agree.
@@ -44,25 +44,40 @@ def _places(least: int, edits: int) -> list[str]:
         after = edits - i
         for shift in range(-min(i, after), min(i, after) + 1):
             at = 1 + i * size + shift if i <= after else shift - (after + 1) * size
-            places.append(f"named_struct('at', {at}, 'size', {size}, 'segment', {least * 100 + i}, 'listed', {shift == 0})")
+            places.append(f"named_struct('at', {at}, 'size', {size}, 'segment', {least * 100 + i}, 'listed', {shift == 0}, 'by_word', {by_word})")
     return places
 
 
-def segment_keys(text: Column, length: Column, allowed: dict[int, int]) -> Column:
-    """Hashes that a text is looked up under, and whether it is also listed under them.
+def _segments(length: Column, allowed: dict[int, int], by_word: bool) -> Column:
+    """Places of the segments that a text is looked up under, and whether it is also listed under them.
 
     Each length class, from a power of two to the next, has segments of one size.
     Texts just above a class also count to it, as edits can lead there.
     """
-    places, below, edits, least = F.lit(None), [], 0, min(allowed)
+    places, below, edits, least = F.expr(f"slice(array({_places(1, 0, by_word)[0]}), 1, 0)"), [], 0, min(allowed)
     while least <= LARGEST_CLASS:
         before, edits = edits, allowed.get(least, edits)
-        own = _places(least, edits)
+        own = _places(least, edits, by_word)
         places = (F.when(length >= least + before, F.expr(f"array({','.join(own)})"))
                   .when(length >= least, F.expr(f"array({','.join(own + below)})")).otherwise(places))
         below, least = own, 2 * least
-    found = F.transform(places, lambda p: F.struct(F.xxhash64(p["segment"], F.substring(text, p["at"], p["size"])).alias("key"), p["listed"].alias("listed")))
-    return F.coalesce(found, F.expr("cast(array() as array<struct<key: bigint, listed: boolean>>)"))
+    return places
+
+
+def segment_keys(lines: DataFrame) -> DataFrame:
+    """The hashes that lines are looked up under: id, key and whether the line is also listed there.
+
+    One edited letter changes two words at most, by a space. So lines of many words
+    that differ by a few letters are also close word by word, and need no segments of letters.
+    """
+    most = max(LETTER_EDITS.values())
+    many = min(n for n, edits in WORD_EDITS.items() if edits >= 2 * most) + most
+    lines = lines.where(F.length("line") >= min(LETTER_EDITS)).select("id", "line", F.split("line", " ").alias("words"))
+    lines = lines.withColumns({"n_words": F.size("words"), "n_letters": F.length("line")})
+    letters = _segments(F.when(F.col("n_words") < many, F.col("n_letters")), LETTER_EDITS, by_word=False)
+    places = lines.select("id", "line", "words", F.explode(F.concat(letters, _segments(F.col("n_words"), WORD_EDITS, by_word=True))).alias("p"))
+    return places.select("id", F.when(F.col("p.by_word"), F.expr("xxhash64(p.segment, slice(words, p.at, p.size))"))
+                         .otherwise(F.expr("xxhash64(p.segment, substring(line, p.at, p.size))")).alias("key"), "p.listed")
 
 
 def _words(words: Column) -> Column:
@@ -88,22 +103,21 @@ def _measured(lines: DataFrame) -> DataFrame:
 
 
 def _close(a: str, b: str) -> Column:
-    """Whether few edits turn one measured line into another, letter by letter or word by word."""
-    def close(column: str) -> Column:
-        edits = F.least(f"{a}.{column}_edits", f"{b}.{column}_edits")
-        return ((edits > 0) & (F.abs(F.col(f"{a}.{column}_length") - F.col(f"{b}.{column}_length")) <= edits)
+    """Whether few edits turn one measured line into another, letter by letter or word by word.
+
+    An edited letter changes two words at most, so lines with more changed words need no look at their letters.
+    """
+    def within(column: str, edits: Column) -> Column:
+        return ((F.abs(F.col(f"{a}.{column}_length") - F.col(f"{b}.{column}_length")) <= edits)
                 & (F.call_function("levenshtein", F.col(f"{a}.{column}"), F.col(f"{b}.{column}"), edits) >= 0))
 
-    return close("words") | close("line")
+    words, letters = (F.least(f"{a}.{column}_edits", f"{b}.{column}_edits") for column in ("words", "line"))
+    return within("words", F.greatest(words, 2 * letters)) & (((words > 0) & within("words", words)) | ((letters > 0) & within("line", letters)))
 
 
 def _shared_keys(lines: DataFrame) -> DataFrame:
     """Lines under the keys that they share with others: key, id and whether the line is listed there."""
-    split = F.split("line", " ")
-    found = F.concat(segment_keys(F.col("line"), F.length("line"), LETTER_EDITS), segment_keys(F.col("words"), F.col("n_words"), WORD_EDITS))
-    keys = (lines.where(F.length("line") >= min(LETTER_EDITS)).select("id", "line", F.size(split).alias("n_words"), _words(split).alias("words"))
-            .select("id", F.inline(found)))
-    keys = staged(keys, "line-keys")
+    keys = segment_keys(lines)
     shared = staged(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("listed").alias("listed"))
                     .where("listed and least <> most").select("key"), "shared-keys")
     return staged(keys.join(sent_if_small(shared), "key", "left_semi").groupBy("key", "id").agg(F.bool_or("listed").alias("listed")), "key-lines")
@@ -115,33 +129,31 @@ def _line_groups(lines: DataFrame) -> DataFrame:
     Writing down all close pairs of a key would take the square of their number.
     So each key first compares all its lines with one of them, chosen by hash, and
     lines that this connects need no more pairs among themselves. A second round
-    chooses from lines outside the group of the first. Lines that are still apart
+    chooses from lines that are not close to the first. Lines that are still apart
     then look for one close line in the largest group of their key, and only those
     that find none are compared with each other.
     """
     sharing = _shared_keys(lines)
     ids = staged(sharing.select("id").distinct(), "line-ids")
     texts = staged(_measured(lines.select("id", "line").join(sent_if_small(ids), "id", "left_semi")), "line-texts")
-    members, groups = sharing.withColumns({"group": F.col("id"), "outside": F.lit(True)}), None
+    outside, links = sharing, None
     for turn in range(LEADERS):
-        leaders = members.where("outside and listed").groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("group"))).alias("first"))
-        leaders = leaders.select("key", F.col("first.id").alias("leader"), F.col("first.group").alias("leader_group"))
-        pairs = members.join(leaders, "key").where("group <> leader_group").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        links = (pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
-                 .where(_close("x", "y")).select("a", "b"))
-        groups = staged(components(links if groups is None else links.union(groups)), "line-groups")
-        of = groups.select(F.col("node").alias("id"), F.col("component"))
-        led = leaders.join(groups, F.col("leader") == F.col("node"), "left").select("key", F.coalesce("component", "leader").alias("led"))
-        members = staged(sharing.join(of, "id", "left").join(led, "key", "left")
-                         .withColumn("group", F.coalesce("component", "id"))
-                         .select("key", "id", "listed", "group", F.coalesce(F.col("group") != F.col("led"), F.lit(False)).alias("outside")),
-                         "grouped-lines")
-
-    # Within a key, pairs of the largest group with itself are settled.
+        leaders = outside.where("listed").groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("first"))
+        led = sharing.join(leaders.select("key", F.col("first.id").alias("leader")), "key").where("id <> leader").select(
+            "key", "id", "listed", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        pairs = led.select("a", "b").distinct()
+        found = staged(pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
+                       .where(_close("x", "y")).select("a", "b"), "line-links")
+        outside = led.join(found, ["a", "b"], "left_anti")
+        links = found if links is None else links.union(found)
+    groups = staged(components(links), "line-groups")
+
+    # Within a key, pairs of the largest group with itself are settled, and so is the only pair of two lines.
+    members = staged(sharing.join(groups.toDF("id", "component"), "id", "left")
+                     .select("key", "id", "listed", F.coalesce("component", "id").alias("group")), "grouped-lines")
     largest = (members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
-               .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+               .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("lines"))
+               .where("groups > 1 and lines > 2"))
     rest = staged(members.join(largest, "key").join(texts, "id"), "lines-apart")
     key = (F.col("a.key") == F.col("b.key")) & (F.col("a.listed") | F.col("b.listed"))
     others = rest.where("group <> largest")
@@ -178,10 +190,12 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     dropped = (lines.select("doc_id", F.xxhash64("line").alias("id")).join(repeated, "id").where("only_in is null or doc_id <> only_in")
                .groupBy("doc_id").agg(F.collect_set("id").alias("ids")).toDF("~doc_id", "~dropped"))
 
-    # Blank lines get their place as a mark, so that only others can be equal.
-    marked = F.transform(F.split("text", "\n"), lambda l, i: F.when(F.trim(l) == "", F.concat(i.cast("string"), F.lit("\n"), l))
+    # Blank lines get their place as a mark, so that only others can be equal. Texts without equal lines need no marks.
+    own = F.split("text", "\n")
+    marked = F.transform(own, lambda l, i: F.when(F.trim(l) == "", F.concat(i.cast("string"), F.lit("\n"), l))
                          .otherwise(F.concat(F.lit("\n"), l)))
     plain = F.transform(F.array_distinct(marked), lambda l: F.substring(l, F.instr(l, F.lit("\n")) + 1, F.length(l)))
+    plain = F.when(F.size(F.array_distinct(own)) == F.size(own), own).otherwise(plain)
     kept = F.when(F.col("~dropped").isNull(), plain).otherwise(F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l))))
     joined = docs.join(dropped, F.col("doc_id") == F.col("~doc_id"), "left").withColumn("~before", F.trim("text") != "")
     joined = joined.withColumn("text", F.array_join(kept, "\n"))

@@ -103,6 +103,19 @@ def test_edits_allowed_grow_with_the_line(spark):
         assert got == {0: first} | {i + 1: t if stay else "" for i, t in enumerate(others)}
 
 
+def test_lines_of_many_words_need_no_keys_of_letters(spark):
+    words = {n: prose(n, 60 + n).split() for n in (20, 64, 65, 66, 67, 68)}
+    rows = spark.createDataFrame([(n, " ".join(w)) for n, w in words.items()], "id long, line string")
+    counts = {r.id: r["count"] for r in lines.segment_keys(rows).groupBy("id").count().collect()}
+    assert counts == {20: 5 + 5, 64: 5 + 18 + 8, 65: 5 + 18 + 8, 66: 18 + 8, 67: 18, 68: 18}
+
+    # Two spaces more or less change four words, and the letters still tell that the lines are close.
+    texts = [" ".join(w) for w in words.values()]
+    joined = [t.replace(" ", "", 1)[::-1].replace(" ", "", 1)[::-1] for t in texts]
+    got = {r.doc_id: r.text for r in lines.deduplicate_lines(table(spark, texts + joined)).collect()}
+    assert got == dict(enumerate(texts + [""] * len(joined)))
+
+
 def test_vectors_match_brute_force(spark):
     x = RNG.normal(size=(90, 16))
     x[30:60] = x[:30] + RNG.normal(scale=0.12, size=(30, 16))
