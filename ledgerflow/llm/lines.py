@@ -136,15 +136,16 @@ def _line_groups(lines: DataFrame) -> DataFrame:
     sharing = _shared_keys(lines)
     ids = staged(sharing.select("id").distinct(), "line-ids")
     texts = staged(_measured(lines.select("id", "line").join(sent_if_small(ids), "id", "left_semi")), "line-texts")
-    outside, links = sharing, None
+    members, outside, links = sharing, sharing, None
     for turn in range(LEADERS):
         leaders = outside.where("listed").groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("first"))
-        led = sharing.join(leaders.select("key", F.col("first.id").alias("leader")), "key").where("id <> leader").select(
+        led = members.join(leaders.select("key", F.col("first.id").alias("leader")), "key").where("id <> leader").select(
             "key", "id", "listed", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         pairs = led.select("a", "b").distinct()
         found = staged(pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
                        .where(_close("x", "y")).select("a", "b"), "line-links")
-        outside = led.join(found, ["a", "b"], "left_anti")
+        # The next round leaves out this leader, which is settled with all lines of its key.
+        members, outside = led.select("key", "id", "listed"), led.join(found, ["a", "b"], "left_anti")
         links = found if links is None else links.union(found)
     groups = staged(components(links), "line-groups")
 
@@ -191,13 +192,12 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
                .groupBy("doc_id").agg(F.collect_set("id").alias("ids")).toDF("~doc_id", "~dropped"))
 
     # Blank lines get their place as a mark, so that only others can be equal. Texts without equal lines need no marks.
-    own = F.split("text", "\n")
-    marked = F.transform(own, lambda l, i: F.when(F.trim(l) == "", F.concat(i.cast("string"), F.lit("\n"), l))
+    marked = F.transform("~own", lambda l, i: F.when(F.trim(l) == "", F.concat(i.cast("string"), F.lit("\n"), l))
                          .otherwise(F.concat(F.lit("\n"), l)))
     plain = F.transform(F.array_distinct(marked), lambda l: F.substring(l, F.instr(l, F.lit("\n")) + 1, F.length(l)))
-    plain = F.when(F.size(F.array_distinct(own)) == F.size(own), own).otherwise(plain)
+    plain = F.when(F.size(F.array_distinct("~own")) == F.size("~own"), F.col("~own")).otherwise(plain)
     kept = F.when(F.col("~dropped").isNull(), plain).otherwise(F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l))))
-    joined = docs.join(dropped, F.col("doc_id") == F.col("~doc_id"), "left").withColumn("~before", F.trim("text") != "")
+    joined = docs.join(dropped, F.col("doc_id") == F.col("~doc_id"), "left").withColumns({"~before": F.trim("text") != "", "~own": F.split("text", "\n")})
     joined = joined.withColumn("text", F.array_join(kept, "\n"))
     if drop_emptied:
         joined = joined.where(~F.coalesce("~before", F.lit(False)) | (F.trim("text") != ""))
