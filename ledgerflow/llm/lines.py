@@ -11,7 +11,7 @@ decides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
@@ -88,8 +88,8 @@ def _words(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The distinct lines of each document that are not blank."""
-    rows = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    """The lines of each document that are not blank."""
+    rows = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     return rows.where(F.trim("line") != "")
 
 
@@ -117,10 +117,9 @@ def _close(a: str, b: str) -> Column:
 
 def _shared_keys(lines: DataFrame) -> DataFrame:
     """Lines under the keys that they share with others: key, id and whether the line is listed there."""
-    keys = segment_keys(lines)
-    shared = staged(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.bool_or("listed").alias("listed"))
-                    .where("listed and least <> most").select("key"), "shared-keys")
-    return staged(keys.join(sent_if_small(shared), "key", "left_semi").groupBy("key", "id").agg(F.bool_or("listed").alias("listed")), "key-lines")
+    same = Window.partitionBy("key")
+    keys = segment_keys(lines).withColumns({"least": F.min("id").over(same), "most": F.max("id").over(same), "found": F.bool_or("listed").over(same)})
+    return staged(keys.where("found and least <> most").groupBy("key", "id").agg(F.bool_or("listed").alias("listed")), "key-lines")
 
 
 def _line_groups(lines: DataFrame) -> DataFrame:
@@ -136,10 +135,11 @@ def _line_groups(lines: DataFrame) -> DataFrame:
     sharing = _shared_keys(lines)
     ids = staged(sharing.select("id").distinct(), "line-ids")
     texts = staged(_measured(lines.select("id", "line").join(sent_if_small(ids), "id", "left_semi")), "line-texts")
-    members, outside, links = sharing, sharing, None
+    members, outside, links, led_by = sharing, sharing, None, None
     for turn in range(LEADERS):
-        leaders = outside.where("listed").groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("first"))
-        led = members.join(leaders.select("key", F.col("first.id").alias("leader")), "key").where("id <> leader").select(
+        leaders = staged(outside.where("listed").groupBy("key").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("leader")), "leading-lines")
+        led_by = leaders if led_by is None else led_by.union(leaders)
+        led = members.join(leaders, "key").where("id <> leader").select(
             "key", "id", "listed", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         pairs = led.select("a", "b").distinct()
         found = staged(pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
@@ -149,13 +149,14 @@ def _line_groups(lines: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
     groups = staged(components(links), "line-groups")
 
-    # Within a key, pairs of the largest group with itself are settled, and so is the only pair of two lines.
+    # Within a key, pairs of the largest group with itself are settled, and so are all pairs with a leader.
     members = staged(sharing.join(groups.toDF("id", "component"), "id", "left")
                      .select("key", "id", "listed", F.coalesce("component", "id").alias("group")), "grouped-lines")
     largest = (members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
                .agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("lines"))
                .where("groups > 1 and lines > 2"))
-    rest = staged(members.join(largest, "key").join(texts, "id"), "lines-apart")
+    apart = members.join(largest, "key").join(led_by.withColumnRenamed("leader", "id"), ["key", "id"], "left_anti")
+    rest = staged(apart.join(texts, "id"), "lines-apart")
     key = (F.col("a.key") == F.col("b.key")) & (F.col("a.listed") | F.col("b.listed"))
     others = rest.where("group <> largest")
     # One close line is enough to join the largest group, which is named after one of its lines.
@@ -183,11 +184,10 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     distinct = staged(lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                       .withColumn("id", F.xxhash64("line")), "distinct-lines")
     close = _line_groups(distinct).toDF("id", "group")
-    firsts = close.join(distinct.select("id", "first"), "id")
-    stays = firsts.groupBy("group").agg(F.min(F.struct("first", "id")).alias("stays"))
-    near = firsts.join(stays, "group").select("id", (F.col("id") == F.col("stays.id")).alias("stays"))
-    repeated = staged(distinct.select("id", "first", "last").join(near, "id", "left").where("first <> last or stays is not null")
-                      .select("id", F.when(F.coalesce("stays", F.lit(True)), F.col("first")).alias("only_in")), "repeated-lines")
+    seen = staged(distinct.select("id", "first", "last").join(close, "id", "left").where("first <> last or group is not null"), "seen-lines")
+    stays = seen.where("group is not null").groupBy("group").agg(F.min(F.struct("first", "id")).alias("stays"))
+    repeated = staged(seen.join(stays, "group", "left").select("id", F.when(F.coalesce(F.col("id") == F.col("stays.id"), F.lit(True)), F.col("first"))
+                                                               .alias("only_in")), "repeated-lines")
     dropped = (lines.select("doc_id", F.xxhash64("line").alias("id")).join(repeated, "id").where("only_in is null or doc_id <> only_in")
                .groupBy("doc_id").agg(F.collect_set("id").alias("ids")).toDF("~doc_id", "~dropped"))
 
@@ -197,7 +197,7 @@ def deduplicate_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
     plain = F.transform(F.array_distinct(marked), lambda l: F.substring(l, F.instr(l, F.lit("\n")) + 1, F.length(l)))
     plain = F.when(F.size(F.array_distinct("~own")) == F.size("~own"), F.col("~own")).otherwise(plain)
     kept = F.when(F.col("~dropped").isNull(), plain).otherwise(F.filter(plain, lambda l: ~F.array_contains("~dropped", F.xxhash64(l))))
-    joined = docs.join(dropped, F.col("doc_id") == F.col("~doc_id"), "left").withColumns({"~before": F.trim("text") != "", "~own": F.split("text", "\n")})
+    joined = docs.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("~doc_id"), "left").withColumns({"~before": F.trim("text") != "", "~own": F.split("text", "\n")})
     joined = joined.withColumn("text", F.array_join(kept, "\n"))
     if drop_emptied:
         joined = joined.where(~F.coalesce("~before", F.lit(False)) | (F.trim("text") != ""))

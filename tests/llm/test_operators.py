@@ -116,6 +116,25 @@ def test_lines_of_many_words_need_no_keys_of_letters(spark):
     assert got == dict(enumerate(texts + [""] * len(joined)))
 
 
+def test_keys_of_lines_are_worked_out_once(spark, monkeypatch):
+    plans, write = [], lines.staged
+
+    def staged(df, label):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(lines, "staged", staged)
+    base = prose(40, 90)
+    rows = spark.createDataFrame(enumerate([base, base + " more", "one " + base, prose(40, 91), prose(40, 92)]), "id long, line string")
+    members, listed = {}, {}
+    for r in lines.segment_keys(rows).collect():
+        members.setdefault(r.key, set()).add(r.id)
+        listed[r.key, r.id] = listed.get((r.key, r.id), False) or r.listed
+    expected = {(k, i, listed[k, i]) for k, ids in members.items() if len(ids) > 1 and any(listed[k, j] for j in ids) for i in ids}
+    assert {tuple(r) for r in lines._shared_keys(rows).select("key", "id", "listed").collect()} == expected != set()
+    assert sum(p.count("Generate explode") for p in plans) == 1
+
+
 def test_vectors_match_brute_force(spark):
     x = RNG.normal(size=(90, 16))
     x[30:60] = x[:30] + RNG.normal(scale=0.12, size=(30, 16))
